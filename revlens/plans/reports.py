@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.operators import approx, cleaning, joins, metrics, profiling, selection, windows
+from revlens.operators import approx, cleaning, joins, metrics, models, profiling, selection, windows
 from revlens.plans.inputs import brands, catalogue, raw_reviews, reviews
 from revlens.sources.tables import read_product_info
 
@@ -353,3 +353,16 @@ def running_average_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 def days_between_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days between a product's consecutive dated reviews."""
     return windows.days_between_reviews(catalogue(spark, tables_dir), reviews(spark, tables_dir))
+
+
+# Models.
+
+
+def rating_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted latest rating of each active reviewer from their other ratings."""
+    return models.rating_prediction(raw_reviews(spark, tables_dir))
+
+
+def recommendation_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out recommendation predictions from rating, title and text."""
+    return models.recommendation_classifier(reviews(spark, tables_dir))
