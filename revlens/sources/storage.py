@@ -11,23 +11,24 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 OUTPUT_DIR_CONF = "revlens.output.dir"
 
 # CSV options that make a write followed by a read give back the same values:
-# RFC 4180 quoting with doubled quotes, no trimming of edge spaces or tabs,
-# unquoted empty for null and quoted empty for the empty string.
+# RFC 4180 quoting with doubled quotes and no trimming of edge spaces or tabs.
+# A null is written as an empty field and an empty string as a quoted empty
+# field (""). Spark reads both as null by default, so the reader marks a quoted
+# empty field with EMPTY_MARKER, which read_csv_lossless turns back into ''.
+EMPTY_MARKER = "\u0000"
 LOSSLESS_CSV_WRITE = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "false",
-    "escapeQuotes": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
@@ -40,7 +41,7 @@ LOSSLESS_CSV_READ = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARKER,
     "dateFormat": "yyyy-MM-dd",
     "mode": "FAILFAST",
     "encoding": "UTF-8",
@@ -144,4 +145,10 @@ def append_csv(df: DataFrame, path: str) -> str:
 
 def read_csv_lossless(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`append_csv` back with the schema it was written with."""
-    return spark.read.options(**LOSSLESS_CSV_READ).schema(schema).csv(path)
+    df = spark.read.options(**LOSSLESS_CSV_READ).schema(schema).csv(path)
+    restored = {
+        f.name: F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name))
+        for f in schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
+    return df.withColumns(restored)
