@@ -8,8 +8,9 @@ operators keep their defaults here; call the operators directly for others.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revlens.operators import approx, cleaning, joins, metrics, models, profiling, selection, windows
+from revlens.operators import approx, cleaning, joins, layout, metrics, models, profiling, selection, windows
 from revlens.plans.inputs import brands, catalogue, raw_reviews, reviews
 from revlens.sources.tables import read_product_info
 
@@ -366,3 +367,16 @@ def rating_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommendation_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out recommendation predictions from rating, title and text."""
     return models.recommendation_classifier(reviews(spark, tables_dir))
+
+
+# Layout.
+
+
+def review_partition_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per partition of the clean reviews spread over 5 partitions, then merged into 2."""
+    clean = reviews(spark, tables_dir)
+    spread = layout.repartition_reviews(clean, 5)
+    merged = layout.coalesce_reviews(spread, 2)
+    return layout.partition_profile(spread).withColumn("step", F.lit("repartition")).unionByName(
+        layout.partition_profile(merged).withColumn("step", F.lit("coalesce"))
+    ).select("step", "partition_id", "rows")
