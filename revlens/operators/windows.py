@@ -1,11 +1,13 @@
 """Rankings within groups and per-product review histories.
 
 Rankings run on small aggregated tables (one row per product or product name),
-so their windows are cheap. A per-product history needs every review of a
-product in order; the columns are narrowed to keys, dates and ratings before
-the window so a popular product's partition carries no text. Picking one
-review per group (the newest, for instance) is an aggregation with ``max_by``
-instead of a window, so partial aggregation spreads a hot group over all tasks.
+so their windows are cheap. A per-product history (running counts and means,
+previous ratings, gaps between reviews) is computed in (product, day) blocks:
+block totals come from an aggregation, offsets from a window over the small
+block table, and rows are ordered only within their block, so a product holding
+a large share of all reviews is spread over many tasks. Picking one review per
+group (the newest, for instance) is an aggregation with ``max_by`` instead of
+a window, so partial aggregation spreads a hot group over all tasks.
 
 Ties are always broken, so every result is deterministic.
 """
@@ -126,16 +128,53 @@ def _history(catalogue: DataFrame, reviews: DataFrame, review_cols: list[str]) -
     return narrow, dims
 
 
-def _in_date_order() -> Window:
-    return Window.partitionBy("product_id").orderBy(
-        F.col("submission_time").asc_nulls_first(), F.col("review_id").asc()
+# Per-product histories are computed in (product, day) blocks so that a product
+# holding a large share of all reviews is spread over many tasks:
+#   1. aggregate each block (count, rated count, rating sum, last rating);
+#   2. a window over the block table, which has at most one row per product and
+#      day, gives each block the totals of the blocks before it;
+#   3. rows are numbered only within their block and the block offsets added.
+# Undated reviews form the first block of their product.
+
+_BLOCK = ["product_id", "submission_time"]
+
+
+def _block_join(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    b = blocks.withColumnRenamed("product_id", "_bp").withColumnRenamed("submission_time", "_bd")
+    cond = (rows["product_id"] == b["_bp"]) & rows["submission_time"].eqNullSafe(b["_bd"])
+    return rows.join(b, cond, "inner").drop("_bp", "_bd")
+
+
+def history_blocks(rows: DataFrame) -> DataFrame:
+    """Per (product, day) block: its size and rating totals, and the totals of all earlier blocks."""
+    blocks = rows.groupBy(*_BLOCK).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count("rating").alias("_rated"),
+        F.sum("rating").alias("_sum"),
+        F.max_by("rating", "review_id").alias("_last_rating"),
+    )
+    order = Window.partitionBy("product_id").orderBy(F.col("submission_time").asc_nulls_first())
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.select(
+        *_BLOCK,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_rated").over(before), F.lit(0)).alias("_rated_before"),
+        F.coalesce(F.sum("_sum").over(before), F.lit(0.0)).alias("_sum_before"),
+        F.lag("_last_rating", 1).over(order).alias("_prev_block_rating"),
     )
 
 
+def _within_block() -> Window:
+    return Window.partitionBy(*_BLOCK).orderBy(F.col("review_id").asc())
+
+
 def running_review_count(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per product and review in date order (undated first): the running count of its reviews."""
-    narrow, dims = _history(catalogue, reviews, [])
-    counted = narrow.withColumn("running_total_reviews", F.row_number().over(_in_date_order()).cast("bigint"))
+    narrow, dims = _history(catalogue, reviews, ["rating"])
+    rows = _block_join(narrow, history_blocks(narrow))
+    counted = rows.withColumn(
+        "running_total_reviews", (F.col("_n_before") + F.row_number().over(_within_block())).cast("bigint")
+    )
     return counted.join(dims, "product_id", "inner").select(
         "product_id",
         "product_name",
@@ -149,8 +188,11 @@ def running_review_count(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
 def rating_change(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per product and review in date order: the previous review's rating and the difference."""
     narrow, dims = _history(catalogue, reviews, ["rating"])
-    prev = F.lag("rating", 1).over(_in_date_order())
-    changed = narrow.withColumn("previous_rating", prev).withColumn(
+    rows = _block_join(narrow, history_blocks(narrow))
+    w = _within_block()
+    first_in_block = F.row_number().over(w) == 1
+    prev = F.when(first_in_block, F.col("_prev_block_rating")).otherwise(F.lag("rating", 1).over(w))
+    changed = rows.withColumn("previous_rating", prev).withColumn(
         "rating_difference", F.col("rating") - F.col("previous_rating")
     )
     return changed.join(dims, "product_id", "inner").select(
@@ -162,21 +204,40 @@ def rating_change(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
 def running_average_rating(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per product and review in date order: the mean rating of this and all earlier reviews."""
     narrow, dims = _history(catalogue, reviews, ["rating"])
-    upto = _in_date_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    averaged = narrow.withColumn("running_avg_rating", F.avg("rating").over(upto))
+    rows = _block_join(narrow, history_blocks(narrow))
+    upto = _within_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.col("_sum_before") + F.coalesce(F.sum("rating").over(upto), F.lit(0.0))
+    rated = F.col("_rated_before") + F.count("rating").over(upto)
+    averaged = rows.withColumn("running_avg_rating", F.when(rated > 0, total / rated))
     return averaged.join(dims, "product_id", "inner").select(
         "product_id", "product_name", "review_id", "submission_time", "rating", "running_avg_rating"
     )
 
 
 def days_between_reviews(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per product and dated review: days since the previous dated review and until the next."""
+    """Per product and dated review: days since the previous dated review and until the next.
+
+    Reviews of the same day are 0 days apart, so only the first and last review
+    of each (product, day) look at the neighbouring days; no per-review window
+    is needed.
+    """
     narrow, _ = _history(catalogue, reviews.where(F.col("submission_time").isNotNull()), [])
-    w = Window.partitionBy("product_id").orderBy(F.col("submission_time").asc(), F.col("review_id").asc())
-    return narrow.select(
+    days = narrow.groupBy(*_BLOCK).agg(F.min("review_id").alias("_first"), F.max("review_id").alias("_last"))
+    order = Window.partitionBy("product_id").orderBy("submission_time")
+    days = days.select(
+        *_BLOCK, "_first", "_last",
+        F.lag("submission_time", 1).over(order).alias("_prev_day"),
+        F.lead("submission_time", 1).over(order).alias("_next_day"),
+    )
+    rows = narrow.join(days, _BLOCK, "inner")
+    return rows.select(
         "product_id",
         "review_id",
         "submission_time",
-        F.date_diff("submission_time", F.lag("submission_time", 1).over(w)).alias("days_since_previous"),
-        F.date_diff(F.lead("submission_time", 1).over(w), "submission_time").alias("days_to_next"),
+        F.when(F.col("review_id") == F.col("_first"), F.date_diff("submission_time", "_prev_day"))
+        .otherwise(F.lit(0))
+        .alias("days_since_previous"),
+        F.when(F.col("review_id") == F.col("_last"), F.date_diff("_next_day", "submission_time"))
+        .otherwise(F.lit(0))
+        .alias("days_to_next"),
     )
