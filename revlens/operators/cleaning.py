@@ -52,21 +52,30 @@ def mean_rating_value(df: DataFrame, column: str = "rating") -> Column:
     return df.select(F.avg(column)).scalar()
 
 
-def impute_rating(df: DataFrame, column: str = "rating") -> DataFrame:
+def impute_rating(df: DataFrame, column: str = "rating", mean: Column | None = None) -> DataFrame:
     """Replace null ratings with the unrounded mean of the present ones.
 
-    If no rating is present the mean is null and ratings stay null.
+    ``mean`` defaults to the mean over ``df``. If no rating is present the mean
+    is null and ratings stay null.
     """
-    return df.withColumn(column, F.coalesce(F.col(column), mean_rating_value(df, column)))
+    value = mean if mean is not None else mean_rating_value(df, column)
+    return df.withColumn(column, F.coalesce(F.col(column), value))
 
 
-def dedupe_reviews(df: DataFrame) -> DataFrame:
+def dedupe_reviews(df: DataFrame, key: str = "review_id") -> DataFrame:
     """Remove rows that are equal in every column.
 
-    Rows are shuffled by a hash of all columns, so a review stored many times,
-    or a product with many reviews, does not crowd one task.
+    Rows that share a review id are copies of one review, so they are grouped
+    by the id alone; rows without an id are compared in full. Grouping by the
+    id lets Spark prune the shuffle to the columns later steps use, instead of
+    moving every review's text, and a review stored many times never crowds a
+    task.
     """
-    return df.dropDuplicates()
+    if key not in df.columns:
+        return df.dropDuplicates()
+    others = [F.col(c) for c in df.columns if c != key]
+    whole_row = F.when(F.col(key).isNull(), F.struct(*others))
+    return df.withColumn("_row", whole_row).dropDuplicates([key, "_row"]).drop("_row")
 
 
 def _insert_after(df: DataFrame, anchor: str, new: dict[str, Column]) -> DataFrame:
@@ -132,7 +141,10 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
     4. flag missing text and measure its length while the text is still raw;
     5. fill blank text, standardize brand names and parse dates.
     """
-    rated = raw.transform(drop_empty_rows).transform(sanitize_rating).transform(impute_rating)
+    # An empty row has no rating, so the mean over all raw rows equals the mean
+    # over non-empty ones; computing it from the raw table reads one column.
+    mean = mean_rating_value(raw.select(parse_rating("rating").alias("rating")))
+    rated = raw.transform(drop_empty_rows).transform(sanitize_rating).transform(impute_rating, mean=mean)
     return (
         rated.transform(dedupe_reviews)
         .transform(flag_missing_text)
