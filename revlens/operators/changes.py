@@ -121,8 +121,10 @@ def apply_changes(
                 F.first(F.when(~F.col("_new"), F.struct(*cols)), ignorenulls=True).alias("_old"),
                 F.max("_new").alias("_changed"),
             )
-            .checkpoint()
+            .persist()
         )
+        # Cached first, so the checkpoint writes the rows without recomputing them.
+        merged = merged.checkpoint()
     finally:
         changes.unpersist()
     winners = merged.select("review_id", *[F.col(f"_win.{c}").alias(c) for c in cols])

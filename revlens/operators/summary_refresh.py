@@ -62,6 +62,8 @@ def store_counters(counters: DataFrame, path: str) -> DataFrame:
     """Replace the stored counters; the new rows are checkpointed first because they derive from the old ones."""
     spark = counters.sparkSession
     ensure_checkpoint_dir(spark)
-    fixed = counters.checkpoint()
+    cached = counters.persist()
+    fixed = cached.checkpoint()
     write_parquet(fixed, path)
+    cached.unpersist()
     return spark.read.parquet(path)

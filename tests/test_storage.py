@@ -43,3 +43,17 @@ def test_partition_values_survive(spark, tmp_dir):
     assert back[3] is None and back[4] is None
     pruned = spark.read.parquet(path).where(F.col("product_name") == "plain")
     assert "PartitionFilters" in pruned._jdf.queryExecution().executedPlan().toString() or pruned.count() == 1
+
+
+def test_review_csv_reader_keeps_quoted_text(spark, tmp_dir):
+    from revlens.sources.storage import read_reviews_csv
+    from revlens.sources.tables import REVIEW_SCHEMA
+
+    # Made-up export: quoted text with a line break and doubled quotes.
+    path = os.path.join(tmp_dir, "reviews.csv")
+    header = ",".join(REVIEW_SCHEMA.fieldNames())
+    row = '7,a1,5,1.0,,0,0,0,2023-01-01,Nice,"said ""wow"",\nthen left",,,,,P1,Name,Acme,9.5'
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(header + "\n" + row + "\n")
+    got = read_reviews_csv(spark, path, REVIEW_SCHEMA).collect()
+    assert len(got) == 1 and got[0].review_text == 'said "wow",\nthen left' and got[0].price_usd == 9.5
