@@ -97,3 +97,44 @@ def test_type_conformance_counts(spark, small_tables):
     assert rows[("reviews", "rating")].non_null == raw.rating.notna().sum()
     assert rows[("reviews", "review_id")].failed == 0
     assert rows[("product_info", "reviews")].expected_type == "int"
+
+
+def test_approx_reviewers_within_five_percent(spark, prepared, small_tables):
+    from revlens.operators import approx
+    from revlens.plans.inputs import brands
+
+    catalogue, clean = prepared
+    est = {r.brand_id: r.approx_reviewers for r in approx.approx_distinct_reviewers_by_brand(
+        brands(spark, small_tables), catalogue, clean).collect()}
+    dims = joins.product_attributes(catalogue, ["brand_id"]).where(F.col("brand_id").isNotNull())
+    exact = {r.brand_id: r.n for r in clean.join(dims, "product_id").groupBy("brand_id").agg(
+        F.count_distinct("author_id").alias("n")).collect()}
+    assert set(est) == set(exact)
+    for brand, n in exact.items():
+        assert abs(est[brand] - n) <= 0.05 * n
+
+
+def test_approx_quantiles_within_one_percent_of_rank(spark, prepared):
+    from revlens.operators import approx
+
+    catalogue, _ = prepared
+    dims = joins.product_attributes(catalogue, ["primary_category", "price_usd"]).where(F.col("price_usd").isNotNull())
+    prices = {}
+    for r in dims.collect():
+        prices.setdefault(r.primary_category, []).append(r.price_usd)
+    for r in approx.approx_price_quantiles_by_category(catalogue).collect():
+        values = sorted(prices[r.primary_category])
+        n = len(values)
+        assert r.products == n
+        for q, got in ((0.25, r.p25_price), (0.5, r.p50_price), (0.75, r.p75_price)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= max(1.0, 0.01 * n) + 1
+
+
+def test_etl_run_returns_the_product_summary(spark, small_tables, prepared):
+    from revlens.plans import exports
+
+    catalogue, clean = prepared
+    got = {r.product_id: (r.total_reviews, round(r.avg_rating, 9)) for r in exports.etl_run(spark, small_tables).collect()}
+    want = {r.product_id: (r.total_reviews, round(r.avg_rating, 9)) for r in metrics.product_summary(catalogue, clean).collect()}
+    assert got == want
