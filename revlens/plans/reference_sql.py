@@ -315,6 +315,100 @@ FROM matched m JOIN product_dims d USING (product_id)
 GROUP BY ROLLUP (d.primary_category, d.secondary_category, d.tertiary_category)
 """
 
+_REVIEW_SIDE = "r.* EXCLUDE (product_id) RENAME (product_name AS review_product_name, brand_name AS review_brand_name, price_usd AS review_price_usd)"
+
+LOAD_CATALOGUE = PREPARED + "SELECT * FROM catalogue"
+
+FIVE_STAR_REVIEWS = PREPARED + "SELECT * FROM clean WHERE rating = 5.0"
+
+INVALID_RATINGS = """
+SELECT * FROM reviews WHERE rating IS NOT NULL AND NOT coalesce(regexp_full_match(rating, '[0-9.]+')
+  AND TRY_CAST(rating AS DOUBLE) IS NOT NULL, false)
+"""
+
+ENRICHED_REVIEWS = PREPARED + f"""
+SELECT c.product_id, c.* EXCLUDE (product_id) RENAME (rating AS catalog_rating), {_REVIEW_SIDE}
+FROM catalogue c JOIN clean r ON c.product_id = r.product_id
+"""
+
+JOIN_ALL_COLUMNS = PREPARED + f"""
+SELECT c.* RENAME (rating AS catalog_rating), {_REVIEW_SIDE}, r.product_id AS review_product_id
+FROM catalogue c JOIN clean r ON c.product_id = r.product_id
+"""
+
+ALL_PRODUCTS_WITH_REVIEWS = PREPARED + f"""
+SELECT c.product_id, c.* EXCLUDE (product_id) RENAME (rating AS catalog_rating), {_REVIEW_SIDE}
+FROM catalogue c LEFT JOIN clean r ON c.product_id = r.product_id
+"""
+
+UNTITLED_OR_UNREVIEWED = PREPARED + """
+SELECT c.product_name, r.review_title FROM catalogue c LEFT JOIN clean r ON c.product_id = r.product_id
+WHERE r.review_title IS NULL
+"""
+
+LATEST_REVIEW_PER_AUTHOR_PRODUCT = PREPARED + """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY author_id, product_id
+    ORDER BY submission_time DESC NULLS LAST, review_id DESC) AS rn
+  FROM clean WHERE author_id IS NOT NULL AND product_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+_SUMMARY_ROWS = """
+, summary AS (
+  SELECT d.product_id, d.product_name, d.brand_name, avg(m.rating) AS avg_rating,
+    CAST(count(*) AS BIGINT) AS total_reviews
+  FROM matched m JOIN product_dims d USING (product_id)
+  GROUP BY d.product_id, d.product_name, d.brand_name
+)
+"""
+
+HIGHEST_RATED_PRODUCTS = PREPARED + _SUMMARY_ROWS + """
+SELECT *, CAST(row_number() OVER (ORDER BY round(avg_rating, 6) DESC NULLS LAST, product_id) AS INTEGER) AS rank
+FROM summary WHERE total_reviews >= 1 ORDER BY rank LIMIT 10
+"""
+
+LOWEST_RATED_PRODUCTS = PREPARED + _SUMMARY_ROWS + """
+SELECT *, CAST(row_number() OVER (ORDER BY round(avg_rating, 6) ASC NULLS LAST, product_id) AS INTEGER) AS rank
+FROM summary WHERE total_reviews >= 1 ORDER BY rank LIMIT 10
+"""
+
+TRENDING_PRODUCTS = PREPARED + """
+, recent AS (
+  SELECT product_id, CAST(count(*) AS BIGINT) AS recent_reviews FROM matched
+  WHERE submission_time BETWEEN (SELECT max(submission_time) FROM matched) - INTERVAL 90 DAY
+                            AND (SELECT max(submission_time) FROM matched)
+  GROUP BY product_id
+)
+SELECT r.product_id, d.product_name, r.recent_reviews,
+  CAST(row_number() OVER (ORDER BY r.recent_reviews DESC, r.product_id) AS INTEGER) AS rank
+FROM recent r JOIN product_dims d USING (product_id) ORDER BY rank LIMIT 10
+"""
+
+BRAND_NAME_VARIANTS = """
+WITH spellings AS (
+  SELECT brand_name AS raw_brand,
+    trim(array_to_string(list_transform(string_split(lower(brand_name), ' '), lambda w: upper(w[1]) || w[2:]), ' '),
+         e' \\t\\n\\r\\x0b\\x0c') AS standard_brand,
+    CAST(count(*) AS BIGINT) AS rows
+  FROM reviews WHERE brand_name IS NOT NULL GROUP BY brand_name
+)
+SELECT raw_brand, standard_brand, rows FROM spellings
+WHERE standard_brand IN (SELECT standard_brand FROM spellings GROUP BY standard_brand HAVING count(*) >= 2)
+"""
+
+BRAND_NAME_MISMATCH = PREPARED + """
+, pairs AS (
+  SELECT m.review_id, m.product_id,
+    trim(m.brand_name, e' \\t\\n\\r\\x0b\\x0c') AS review_brand_name,
+    trim(array_to_string(list_transform(string_split(lower(d.brand_name), ' '), lambda w: upper(w[1]) || w[2:]), ' '),
+         e' \\t\\n\\r\\x0b\\x0c') AS catalog_brand_name
+  FROM matched m JOIN product_dims d USING (product_id)
+)
+SELECT * FROM pairs
+WHERE review_brand_name IS NOT NULL AND catalog_brand_name IS NOT NULL AND review_brand_name <> catalog_brand_name
+"""
+
 # Query name -> reference SQL, for the reports stated above.
 BY_QUERY = {
     "product_summary": PRODUCT_SUMMARY,
@@ -360,4 +454,17 @@ BY_QUERY = {
     "price_band_ratings": PRICE_BAND_RATINGS,
     "review_text_stats_by_category": REVIEW_TEXT_STATS_BY_CATEGORY,
     "category_engagement": CATEGORY_ENGAGEMENT,
+    "load_catalogue": LOAD_CATALOGUE,
+    "five_star_reviews": FIVE_STAR_REVIEWS,
+    "invalid_ratings": INVALID_RATINGS,
+    "enriched_reviews": ENRICHED_REVIEWS,
+    "join_all_columns": JOIN_ALL_COLUMNS,
+    "all_products_with_reviews": ALL_PRODUCTS_WITH_REVIEWS,
+    "untitled_or_unreviewed": UNTITLED_OR_UNREVIEWED,
+    "latest_review_per_author_product": LATEST_REVIEW_PER_AUTHOR_PRODUCT,
+    "highest_rated_products": HIGHEST_RATED_PRODUCTS,
+    "lowest_rated_products": LOWEST_RATED_PRODUCTS,
+    "trending_products": TRENDING_PRODUCTS,
+    "brand_name_variants": BRAND_NAME_VARIANTS,
+    "brand_name_mismatch": BRAND_NAME_MISMATCH,
 }
