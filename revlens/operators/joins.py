@@ -78,12 +78,32 @@ def join_all_columns(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
     return joined.select(*left.columns, *right_cols, "review_product_id")
 
 
+def _with_unreviewed(paired: DataFrame, catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
+    """``paired`` plus each catalogue row that has no review, with null review columns.
+
+    A left outer join from the catalogue could neither broadcast the catalogue
+    nor split a product with a huge share of the reviews over several tasks
+    (adaptive execution splits only the preserved side of an outer join). An
+    inner join, which can do both, plus an anti join for the unreviewed rows
+    gives the same rows.
+    """
+    lonely = products_without_reviews(catalogue, reviews)
+    padding = [
+        F.lit(None).cast(f.dataType).alias(f.name)
+        for f in paired.schema.fields
+        if f.name not in lonely.columns
+    ]
+    unreviewed = lonely.select(*lonely.columns, *padding)
+    return paired.unionByName(unreviewed.select(*paired.columns))
+
+
 def all_products_with_reviews(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every catalogue row with its matching reviews, or once with null review columns.
 
     Reviews of unknown products are dropped.
     """
-    return _catalogue_side(catalogue).join(_review_side(reviews), "product_id", "left")
+    paired = enriched_reviews(catalogue, reviews)
+    return _with_unreviewed(paired, _catalogue_side(catalogue), reviews)
 
 
 def review_details(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -108,29 +128,17 @@ def orphan_reviews(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
     return reviews.join(catalogue_ids(catalogue), "product_id", "left_anti").select(*reviews.columns)
 
 
-def review_counts(reviews: DataFrame) -> DataFrame:
-    """Per product id: review rows and rows without a title (map-side combined)."""
-    return reviews.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("n_reviews"),
-        F.count_if(F.col("review_title").isNull()).alias("n_untitled"),
-    )
-
-
 def untitled_or_unreviewed(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
     """Left join of catalogue rows to reviews, keeping pairs whose review title is null.
 
-    That is one row for each unreviewed catalogue row plus one per untitled
-    review of a reviewed one. Instead of shuffling every review, the reviews are
-    counted per product and each catalogue row is repeated that many times.
+    That is one row per untitled review of each catalogue row, plus one row for
+    each catalogue row without reviews; the output is as large as the untitled
+    reviews, so it is produced where those reviews are, by an inner join.
     """
-    counts = review_counts(reviews.where(F.col("product_id").isNotNull()))
-    joined = catalogue.select("product_id", "product_name").join(counts, "product_id", "left")
-    copies = F.when(F.col("n_reviews").isNull(), F.lit(1)).otherwise(F.col("n_untitled"))
-    return (
-        joined.where(copies > 0)
-        .select("product_name", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))).alias("_copy"))
-        .select("product_name", F.lit(None).cast("string").alias("review_title"))
-    )
+    untitled = reviews.where(F.col("review_title").isNull()).select("product_id", "review_title")
+    names = catalogue.select("product_id", "product_name")
+    paired = names.join(untitled, "product_id", "inner")
+    return _with_unreviewed(paired, names, reviews).select("product_name", "review_title")
 
 
 def broadcast_join(
