@@ -9,18 +9,19 @@ order-independent and idempotent: one day at a time gives the same table as
 all days at once, and applying a day twice changes nothing.
 
 The table is partitioned by a hash bucket of ``review_id``. A batch of changes
-rewrites only the buckets it touches (dynamic partition overwrite), and the
-merge of old and new rows is an aggregation per review id, which Spark
-combines before the shuffle.
+rewrites only the buckets it touches (dynamic partition overwrite, which swaps
+the buckets in only when the write commits), and the merge of old and new rows
+is an aggregation per review id, which Spark combines before the shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.cleaning import drop_empty_rows
-from revlens.sources.storage import ensure_checkpoint_dir
 from revlens.sources.tables import REVIEW_SCHEMA
 
 BUCKET = "_bucket"
@@ -93,22 +94,28 @@ def current_reviews(spark: SparkSession, path: str) -> DataFrame:
 
 
 def apply_changes(
-    spark: SparkSession, path: str, deliveries: DataFrame, buckets: int = DEFAULT_BUCKETS
-) -> tuple[DataFrame, DataFrame]:
+    spark: SparkSession,
+    path: str,
+    deliveries: DataFrame,
+    buckets: int = DEFAULT_BUCKETS,
+    on_merge: Callable[[DataFrame, DataFrame], None] | None = None,
+) -> None:
     """Merge a batch of changes into the stored table, rewriting only touched buckets.
 
-    Returns the rows of the changed review ids before and after the merge; a
-    caller can use them to update summaries incrementally. Both come from one
-    checkpoint taken before the table is rewritten, so they stay valid after.
+    ``on_merge(before, after)`` receives the rows of the changed review ids
+    before and after the merge, and runs before the table is rewritten, so
+    whatever it stores is derived from the table as it was. The rewrite uses
+    dynamic partition overwrite, which replaces the touched buckets only when
+    the write commits; a task retried during the write still reads the old
+    rows, so no checkpoint is needed.
     """
-    ensure_checkpoint_dir(spark)
     changes = latest_changes(deliveries, buckets).persist()
+    merged = None
     try:
         # At most `buckets` values, so the list is small whatever the data size.
         touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
         if not touched:
-            empty = changes.limit(0)
-            return empty, empty
+            return
         stored = read_review_table(spark, path).where(F.col(BUCKET).isin(touched))
         cols = [c for c in changes.columns if c != "review_id"]
         rows = stored.select(*changes.columns, F.lit(False).alias("_new")).unionByName(
@@ -123,24 +130,25 @@ def apply_changes(
             )
             .persist()
         )
-        # Cached first, so the checkpoint writes the rows without recomputing them.
-        merged = merged.checkpoint()
+        if on_merge is not None:
+            changed = merged.where("_changed")
+            before = changed.where(F.col("_old").isNotNull()).select(
+                "review_id", *[F.col(f"_old.{c}").alias(c) for c in cols]
+            )
+            after = changed.select("review_id", *[F.col(f"_win.{c}").alias(c) for c in cols])
+            on_merge(before, after)
+        winners = merged.select("review_id", *[F.col(f"_win.{c}").alias(c) for c in cols])
+        (
+            winners.repartition(BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(path)
+        )
     finally:
         changes.unpersist()
-    winners = merged.select("review_id", *[F.col(f"_win.{c}").alias(c) for c in cols])
-    (
-        winners.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-    changed = merged.where("_changed")
-    before = changed.where(F.col("_old").isNotNull()).select(
-        "review_id", *[F.col(f"_old.{c}").alias(c) for c in cols]
-    )
-    after = changed.select("review_id", *[F.col(f"_win.{c}").alias(c) for c in cols])
-    return before, after
+        if merged is not None:
+            merged.unpersist()
 
 
 def merge_deliveries(raw: DataFrame, deliveries: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from revlens.functions import parse_rating
 from revlens.operators.changes import DELETED
 from revlens.operators.joins import product_attributes
-from revlens.sources.storage import ensure_checkpoint_dir, write_parquet
+from revlens.sources.storage import write_parquet
 
 COUNTERS = ["n", "n_valid", "sum_valid"]
 
@@ -59,11 +59,6 @@ def summary_from_counters(catalogue: DataFrame, counters: DataFrame) -> DataFram
 
 
 def store_counters(counters: DataFrame, path: str) -> DataFrame:
-    """Replace the stored counters; the new rows are checkpointed first because they derive from the old ones."""
-    spark = counters.sparkSession
-    ensure_checkpoint_dir(spark)
-    cached = counters.persist()
-    fixed = cached.checkpoint()
-    write_parquet(fixed, path)
-    cached.unpersist()
-    return spark.read.parquet(path)
+    """Store counters at ``path`` (a new folder per version, never the one they were read from)."""
+    write_parquet(counters, path)
+    return counters.sparkSession.read.parquet(path)

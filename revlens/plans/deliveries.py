@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from revlens.operators import changes
 from revlens.operators.cleaning import load_catalogue
@@ -40,26 +41,43 @@ class SummaryRefresher:
     """Keeps a stored review table, rating counters and product summary in step.
 
     ``start`` loads the review table and builds the counters; ``apply`` merges
-    one batch of changes (a delivery day) and rewrites the summary.
+    one batch of changes (a delivery day) and rewrites the summary. Counters
+    are stored as a new version per batch, next to the earlier ones, so a
+    batch never overwrites the data it reads.
     """
 
     def __init__(self, catalogue: DataFrame, out: str, buckets: int = changes.DEFAULT_BUCKETS):
         self.spark = catalogue.sparkSession
         self.catalogue = catalogue
         self.table = f"{out}/reviews"
-        self.counters_path = f"{out}/rating_counters"
+        self.counters_root = f"{out}/rating_counters"
         self.summary_path = f"{out}/product_summary"
         self.buckets = buckets
+        self.version = 0
+
+    def _counters_path(self, version: int) -> str:
+        return f"{self.counters_root}/version={version}"
 
     def start(self, raw_reviews: DataFrame) -> DataFrame:
         changes.init_review_table(raw_reviews, self.table, self.buckets)
         counters = rating_counters(changes.read_review_table(self.spark, self.table))
-        return self._publish(store_counters(counters, self.counters_path))
+        return self._publish(store_counters(counters, self._counters_path(self.version)))
 
     def apply(self, batch: DataFrame) -> DataFrame:
-        before, after = changes.apply_changes(self.spark, self.table, batch, self.buckets)
-        counters = read_parquet(self.spark, self.counters_path)
-        return self._publish(store_counters(adjust_counters(counters, before, after), self.counters_path))
+        previous = read_parquet(self.spark, self._counters_path(self.version))
+        target = self._counters_path(self.version + 1)
+
+        def keep_counters(before: DataFrame, after: DataFrame) -> None:
+            store_counters(adjust_counters(previous, before, after), target)
+
+        changes.apply_changes(self.spark, self.table, batch, self.buckets, on_merge=keep_counters)
+        try:
+            counters = read_parquet(self.spark, target)
+        except AnalysisException:
+            # No change in the batch: the counters stay as they were.
+            counters = store_counters(previous, target)
+        self.version += 1
+        return self._publish(counters)
 
     def _publish(self, counters: DataFrame) -> DataFrame:
         write_parquet(summary_from_counters(self.catalogue, counters), self.summary_path)
