@@ -9,6 +9,11 @@ to the Spark types the reports return.
 
 from __future__ import annotations
 
+from pyspark.sql import types as T
+
+from revlens.operators.profiling import EXPECTED_TYPES
+from revlens.sources.tables import PRODUCT_SCHEMA, REVIEW_SCHEMA
+
 # Typed catalogue and clean reviews, as CTEs named `catalogue` and `clean`.
 PREPARED = r"""
 WITH catalogue AS (
@@ -409,6 +414,48 @@ SELECT * FROM pairs
 WHERE review_brand_name IS NOT NULL AND catalog_brand_name IS NOT NULL AND review_brand_name <> catalog_brand_name
 """
 
+_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_TRIMMED = "trim({c}, e' \\t\\n\\r\\x0b\\x0c')"
+# Per intended type: SQL that is true when a non-null text value converts.
+_CONVERTS = {
+    "double": "regexp_full_match(" + _TRIMMED + ", '" + _DECIMAL + "')",
+    "int": "(regexp_full_match(" + _TRIMMED + ", '[+-]?[0-9]+') AND TRY_CAST(" + _TRIMMED + " AS INTEGER) IS NOT NULL)",
+    "date": "(regexp_full_match(" + _TRIMMED + ", '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}([ T].*)?', 's')"
+    " AND TRY_CAST(regexp_extract(" + _TRIMMED + ", '^([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}})', 1) AS DATE) IS NOT NULL)",
+}
+
+
+def _null_profile(table: str, schema: T.StructType) -> str:
+    counts = ", ".join(f"CAST(count(*) FILTER (WHERE {f.name} IS NULL) AS BIGINT) AS {f.name}" for f in schema.fields)
+    return f"SELECT {counts} FROM {table}"
+
+
+def _conformance(table: str, schema: T.StructType, expected: dict[str, str]) -> str:
+    parts = []
+    for f in schema.fields:
+        stored = f.dataType.simpleString()
+        target = expected.get(f.name, stored)
+        failed = "0" if target == stored else (
+            f"count(*) FILTER (WHERE {f.name} IS NOT NULL AND NOT coalesce({_CONVERTS[target].format(c=f.name)}, false))"
+        )
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, '{stored}' AS stored_type, "
+            f"'{target}' AS expected_type, CAST(count({f.name}) AS BIGINT) AS non_null, "
+            f"CAST({failed} AS BIGINT) AS failed FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+REVIEW_NULL_PROFILE = _null_profile("reviews", REVIEW_SCHEMA)
+
+CATALOGUE_NULL_PROFILE = _null_profile("product_info", PRODUCT_SCHEMA)
+
+TYPE_CONFORMANCE = (
+    _conformance("reviews", REVIEW_SCHEMA, EXPECTED_TYPES["reviews"])
+    + "\nUNION ALL\n"
+    + _conformance("product_info", PRODUCT_SCHEMA, EXPECTED_TYPES["product_info"])
+)
+
 # Query name -> reference SQL, for the reports stated above.
 BY_QUERY = {
     "product_summary": PRODUCT_SUMMARY,
@@ -467,4 +514,7 @@ BY_QUERY = {
     "trending_products": TRENDING_PRODUCTS,
     "brand_name_variants": BRAND_NAME_VARIANTS,
     "brand_name_mismatch": BRAND_NAME_MISMATCH,
+    "review_null_profile": REVIEW_NULL_PROFILE,
+    "catalogue_null_profile": CATALOGUE_NULL_PROFILE,
+    "type_conformance": TYPE_CONFORMANCE,
 }
