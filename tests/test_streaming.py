@@ -1,6 +1,5 @@
 """Streaming jobs over a landing folder of delivery files."""
 
-import datetime as dt
 import os
 import time
 
