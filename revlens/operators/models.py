@@ -61,15 +61,19 @@ def fit_biases(train: DataFrame, rounds: int = BIAS_ROUNDS) -> tuple[Column, Dat
     products = None
     for _ in range(rounds):
         with_u = train.join(authors, "author_id", "left")
-        products = with_u.groupBy("product_id").agg(
+        new_products = with_u.groupBy("product_id").agg(
             (F.sum(F.col("rating") - mu - F.coalesce("b_u", F.lit(0.0))) / (F.count(F.lit(1)) + PRODUCT_SHRINK)).alias("b_i")
-        )
-        with_i = train.join(products, "product_id", "left")
-        authors = with_i.groupBy("author_id").agg(
+        ).persist()
+        with_i = train.join(new_products, "product_id", "left")
+        new_authors = with_i.groupBy("author_id").agg(
             (F.sum(F.col("rating") - mu - F.coalesce("b_i", F.lit(0.0))) / (F.count(F.lit(1)) + REVIEWER_SHRINK)).alias("b_u")
-        )
-        products = products.persist()
-        authors = authors.persist()
+        ).persist()
+        # Materialize this round before releasing the previous one it was built from.
+        new_authors.count()
+        for old in (products, authors):
+            if old is not None:
+                old.unpersist()
+        products, authors = new_products, new_authors
     return mu, products, authors
 
 
