@@ -128,32 +128,49 @@ def _history(catalogue: DataFrame, reviews: DataFrame, review_cols: list[str]) -
     return narrow, dims
 
 
-# Per-product histories are computed in (product, day) blocks so that a product
-# holding a large share of all reviews is spread over many tasks:
+# Per-product histories are computed in blocks so that a product holding a
+# large share of all reviews is spread over many tasks. A block is one product,
+# one day and one range of review ids (ids within a day are in review order, so
+# ranges keep the order):
 #   1. aggregate each block (count, rated count, rating sum, last rating);
-#   2. a window over the block table, which has at most one row per product and
-#      day, gives each block the totals of the blocks before it;
+#   2. a window over the block table, which is far smaller than the reviews,
+#      gives each block the totals of the blocks before it;
 #   3. rows are numbered only within their block and the block offsets added.
-# Undated reviews form the first block of their product.
+# Undated reviews come first in their product.
 
-_BLOCK = ["product_id", "submission_time"]
+# Review ids per block range within one product and day.
+ID_RANGE = 1 << 16
+_BLOCK = ["product_id", "submission_time", "_id_range"]
+
+
+def _with_range(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_id_range", F.floor(F.col("review_id") / ID_RANGE))
 
 
 def _block_join(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    b = blocks.withColumnRenamed("product_id", "_bp").withColumnRenamed("submission_time", "_bd")
-    cond = (rows["product_id"] == b["_bp"]) & rows["submission_time"].eqNullSafe(b["_bd"])
-    return rows.join(b, cond, "inner").drop("_bp", "_bd")
+    b = blocks.select(
+        F.col("product_id").alias("_bp"), F.col("submission_time").alias("_bd"), F.col("_id_range").alias("_br"),
+        *[c for c in blocks.columns if c not in _BLOCK],
+    )
+    cond = (
+        (rows["product_id"] == b["_bp"])
+        & rows["submission_time"].eqNullSafe(b["_bd"])
+        & rows["_id_range"].eqNullSafe(b["_br"])
+    )
+    return rows.join(b, cond, "inner").drop("_bp", "_bd", "_br")
 
 
 def history_blocks(rows: DataFrame) -> DataFrame:
-    """Per (product, day) block: its size and rating totals, and the totals of all earlier blocks."""
+    """Per block: its size and rating totals, and the totals of all earlier blocks of its product."""
     blocks = rows.groupBy(*_BLOCK).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count("rating").alias("_rated"),
         F.sum("rating").alias("_sum"),
         F.max_by("rating", "review_id").alias("_last_rating"),
     )
-    order = Window.partitionBy("product_id").orderBy(F.col("submission_time").asc_nulls_first())
+    order = Window.partitionBy("product_id").orderBy(
+        F.col("submission_time").asc_nulls_first(), F.col("_id_range").asc_nulls_first()
+    )
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     return blocks.select(
         *_BLOCK,
@@ -171,6 +188,7 @@ def _within_block() -> Window:
 def running_review_count(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per product and review in date order (undated first): the running count of its reviews."""
     narrow, dims = _history(catalogue, reviews, ["rating"])
+    narrow = _with_range(narrow)
     rows = _block_join(narrow, history_blocks(narrow))
     counted = rows.withColumn(
         "running_total_reviews", (F.col("_n_before") + F.row_number().over(_within_block())).cast("bigint")
@@ -188,6 +206,7 @@ def running_review_count(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
 def rating_change(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per product and review in date order: the previous review's rating and the difference."""
     narrow, dims = _history(catalogue, reviews, ["rating"])
+    narrow = _with_range(narrow)
     rows = _block_join(narrow, history_blocks(narrow))
     w = _within_block()
     first_in_block = F.row_number().over(w) == 1
@@ -204,6 +223,7 @@ def rating_change(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
 def running_average_rating(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per product and review in date order: the mean rating of this and all earlier reviews."""
     narrow, dims = _history(catalogue, reviews, ["rating"])
+    narrow = _with_range(narrow)
     rows = _block_join(narrow, history_blocks(narrow))
     upto = _within_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = F.col("_sum_before") + F.coalesce(F.sum("rating").over(upto), F.lit(0.0))
@@ -222,14 +242,15 @@ def days_between_reviews(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
     is needed.
     """
     narrow, _ = _history(catalogue, reviews.where(F.col("submission_time").isNotNull()), [])
-    days = narrow.groupBy(*_BLOCK).agg(F.min("review_id").alias("_first"), F.max("review_id").alias("_last"))
+    day = ["product_id", "submission_time"]
+    days = narrow.groupBy(*day).agg(F.min("review_id").alias("_first"), F.max("review_id").alias("_last"))
     order = Window.partitionBy("product_id").orderBy("submission_time")
     days = days.select(
-        *_BLOCK, "_first", "_last",
+        *day, "_first", "_last",
         F.lag("submission_time", 1).over(order).alias("_prev_day"),
         F.lead("submission_time", 1).over(order).alias("_next_day"),
     )
-    rows = narrow.join(days, _BLOCK, "inner")
+    rows = narrow.join(days, day, "inner")
     return rows.select(
         "product_id",
         "review_id",

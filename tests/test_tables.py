@@ -138,3 +138,19 @@ def test_etl_run_returns_the_product_summary(spark, small_tables, prepared):
     got = {r.product_id: (r.total_reviews, round(r.avg_rating, 9)) for r in exports.etl_run(spark, small_tables).collect()}
     want = {r.product_id: (r.total_reviews, round(r.avg_rating, 9)) for r in metrics.product_summary(catalogue, clean).collect()}
     assert got == want
+
+
+def test_histories_do_not_depend_on_block_size(prepared, monkeypatch):
+    catalogue, clean = prepared
+
+    def snapshot():
+        out = []
+        for fn in (windows.running_review_count, windows.rating_change, windows.running_average_rating):
+            rows = fn(catalogue, clean).collect()
+            out.append(sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows), key=str))
+        return out
+
+    default = snapshot()
+    for size in (1, 3):
+        monkeypatch.setattr(windows, "ID_RANGE", size)
+        assert snapshot() == default
