@@ -166,42 +166,54 @@ def trending_products(catalogue: DataFrame, reviews: DataFrame, days: int = 90,
     return ranked.select("product_id", "product_name", "recent_reviews", "rank")
 
 
-def _matched_with(catalogue: DataFrame, reviews: DataFrame, attrs: list[str], review_cols: list[str]) -> DataFrame:
-    """Matched reviews (each once) with their product's least catalogue attributes."""
-    dims = product_attributes(catalogue, attrs)
-    return reviews.select("product_id", *review_cols).join(dims, "product_id", "inner")
-
-
 def category_engagement(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviews, reviewers, products and mean rating per category level, with subtotals.
 
     Level 3 is (primary, secondary, tertiary), level 2 (primary, secondary),
     level 1 primary alone and level 0 the grand total; a null category is its
-    own group and is told apart from a subtotal blank by the level.
+    own group and is told apart from a subtotal blank by the level. Reviews are
+    first reduced to (product, reviewer) pairs, so the rollup, which repeats its
+    input once per level, works on pairs instead of reviews.
     """
     keys = ["primary_category", "secondary_category", "tertiary_category"]
-    rows = _matched_with(catalogue, reviews, keys, ["author_id", "rating"])
+    pairs = reviews.groupBy("product_id", "author_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count("rating").alias("_rated"), F.sum("rating").alias("_sum")
+    )
+    rows = pairs.join(product_attributes(catalogue, keys), "product_id", "inner")
     agg = rows.rollup(*keys).agg(
         F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("reviews"),
+        F.sum("_n").cast("bigint").alias("reviews"),
         F.count_distinct("author_id").alias("reviewers"),
         F.count_distinct("product_id").alias("products"),
-        F.avg("rating").alias("avg_rating"),
+        _mean(F.sum("_sum"), F.sum("_rated")).alias("avg_rating"),
     )
     level = (F.lit(3) - F.bit_count("_gid")).cast("int")
     return agg.select(level.alias("level"), *keys, "reviews", "reviewers", "products", "avg_rating")
 
 
 def monthly_brand_ratings(brands: DataFrame, catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Review volume and mean rating per canonical brand and calendar month."""
-    rows = _matched_with(catalogue, reviews.where(F.col("submission_time").isNotNull()), ["brand_id"], ["submission_time", "rating"])
+    """Review volume and mean rating per canonical brand and calendar month.
+
+    Reviews are aggregated per (product, month) before the product's brand is
+    attached, so the join and the final aggregation see one row per product
+    and month.
+    """
     monthly = (
-        rows.where(F.col("brand_id").isNotNull())
-        .groupBy("brand_id", F.trunc("submission_time", "month").alias("month"))
-        .agg(F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("avg_rating"))
+        reviews.where(F.col("submission_time").isNotNull())
+        .groupBy("product_id", F.trunc("submission_time", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.count("rating").alias("_rated"), F.sum("rating").alias("_sum"))
+    )
+    dims = product_attributes(catalogue, ["brand_id"]).where(F.col("brand_id").isNotNull())
+    per_brand = (
+        monthly.join(dims, "product_id", "inner")
+        .groupBy("brand_id", "month")
+        .agg(
+            F.sum("_n").cast("bigint").alias("reviews"),
+            _mean(F.sum("_sum"), F.sum("_rated")).alias("avg_rating"),
+        )
     )
     names = brands.select("brand_id", "brand_name")
-    return monthly.join(names, "brand_id", "left").select(
+    return per_brand.join(names, "brand_id", "left").select(
         "brand_id", "brand_name", "month", "reviews", "avg_rating"
     )
 
