@@ -19,9 +19,14 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_reviewers_by_brand(brands: DataFrame, catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Estimated distinct reviewers per canonical brand of the reviewed products."""
+    """Estimated distinct reviewers per canonical brand of the reviewed products.
+
+    Reviews are reduced to distinct (product, reviewer) pairs before the brand
+    is attached; the sketch then merges per-task states per brand.
+    """
     dims = product_attributes(catalogue, ["brand_id"]).where(F.col("brand_id").isNotNull())
-    rows = reviews.select("product_id", "author_id").join(dims, "product_id", "inner")
+    pairs = reviews.select("product_id", "author_id").distinct()
+    rows = pairs.join(dims, "product_id", "inner")
     est = rows.groupBy("brand_id").agg(
         F.approx_count_distinct("author_id", DISTINCT_RSD).cast("double").alias("approx_reviewers")
     )
