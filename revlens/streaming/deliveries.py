@@ -118,17 +118,25 @@ def stream_daily_review_counts(
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         eligible = eligible_review_days(batch)
-        marks = _read_or_none(session, marks_path)
+        # Each batch stores the newest date seen up to and including itself, so
+        # a batch reads only the mark of the batch before it.
+        previous = _read_or_none(session, f"{marks_path}/batch_id={batch_id - 1}")
+        if previous is None and batch_id > 0:
+            earlier = _read_or_none(session, marks_path)
+            previous = None if earlier is None else earlier.where(F.col("batch_id") < batch_id)
         kept = eligible
-        if marks is not None:
-            newest = marks.where(F.col("batch_id") < batch_id).select(F.max("newest_date")).scalar()
+        newest_before = F.lit(None).cast("date")
+        if previous is not None:
+            newest_before = previous.select(F.max("newest_date")).scalar()
             kept = eligible.where(
-                newest.isNull() | (F.col("submission_date") >= F.date_sub(newest, lateness_days))
+                newest_before.isNull()
+                | (F.col("submission_date") >= F.date_sub(newest_before, lateness_days))
             )
         kept.distinct().write.mode("overwrite").parquet(f"{days_path}/batch_id={batch_id}")
-        eligible.agg(F.max("submission_date").alias("newest_date")).write.mode("overwrite").parquet(
-            f"{marks_path}/batch_id={batch_id}"
+        newest = eligible.agg(F.max("submission_date").alias("_d")).select(
+            F.greatest(F.col("_d"), newest_before).alias("newest_date")
         )
+        newest.write.mode("overwrite").parquet(f"{marks_path}/batch_id={batch_id}")
 
     feed = read_changes(spark, source, files_per_batch)
     run_available(feed.writeStream.foreachBatch(count_batch).option("checkpointLocation", checkpoint))
