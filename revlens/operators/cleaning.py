@@ -112,9 +112,13 @@ def standardize_brand(df: DataFrame, column: str = "brand_name") -> DataFrame:
     return df.withColumn(column, standardize_words(column))
 
 
-def parse_submission_date(df: DataFrame, column: str = "submission_time") -> DataFrame:
-    """Turn review dates into dates; ``yyyy-M-d``, optionally followed by a time."""
-    return df.withColumn(column, parse_lenient_date(column))
+def parse_submission_date(df: DataFrame, column: str = "submission_time", strict: bool = False) -> DataFrame:
+    """Turn review dates into dates.
+
+    By default ``yyyy-M-d``, optionally followed by a time, is accepted; with
+    ``strict=True`` only the whole text ``yyyy-MM-dd`` naming a real day is.
+    """
+    return df.withColumn(column, parse_strict_date(column) if strict else parse_lenient_date(column))
 
 
 def strict_submission_dates(raw: DataFrame) -> DataFrame:

@@ -26,8 +26,16 @@ def products_in_category(products: DataFrame, category: str = "Skincare") -> Dat
     return products.where(F.col("primary_category") == category)
 
 
-def price_category(products: DataFrame, low: float = 1000, high: float = 3000) -> DataFrame:
-    """Add ``price_category``: Low, Medium (``low`` to ``high`` inclusive) or High; null price stays null."""
+def price_category(
+    products: DataFrame, low: float = 1000, high: float = 3000, as_written: bool = False
+) -> DataFrame:
+    """Add ``price_category``: Low, Medium (``low`` to ``high`` inclusive) or High; null price stays null.
+
+    ``as_written=True`` gives the original notebook's bands instead (see
+    :func:`price_category_as_written`).
+    """
+    if as_written:
+        return price_category_as_written(products)
     return products.withColumn("price_category", price_band_column(F.col("price_usd"), low, high))
 
 

@@ -142,3 +142,10 @@ def test_duplicate_report_law(raw, clean):
 
 def test_distinct_brands_keeps_case(spark):
     assert profiling.distinct_brands(golden_products(spark)).count() == 3
+
+
+def test_price_band_flag_and_strict_dates(products, raw):
+    flagged = {r.product_id: r.price_category for r in selection.price_category(products, as_written=True).collect()}
+    assert flagged["sku2"] == "High" and flagged["sku3"] == "Medium price"
+    strict = {r.review_id: r.submission_time for r in cleaning.parse_submission_date(raw, strict=True).collect()}
+    assert str(strict[1]) == "2023-01-01" and strict[5] is None
