@@ -31,7 +31,7 @@ def price_category(
 ) -> DataFrame:
     """Add ``price_category``: Low, Medium (``low`` to ``high`` inclusive) or High; null price stays null.
 
-    ``as_written=True`` gives the original notebook's bands instead (see
+    ``as_written=True`` gives the legacy bands instead (see
     :func:`price_category_as_written`).
     """
     if as_written:
@@ -40,7 +40,7 @@ def price_category(
 
 
 def price_category_as_written(products: DataFrame) -> DataFrame:
-    """Add the price band with the original boundaries.
+    """Add the price band with the legacy boundaries.
 
     'Medium price' only strictly between 1000 and 3000, so prices of exactly
     1000 or 3000, and null prices, land in 'High'.

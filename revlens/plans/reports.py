@@ -101,7 +101,7 @@ def price_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_band_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every catalogue row with the price band under the original boundaries."""
+    """Every catalogue row with the price band under the legacy boundaries."""
     return selection.price_category_as_written(catalogue(spark, tables_dir))
 
 
