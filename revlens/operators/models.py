@@ -125,7 +125,7 @@ def recommendation_pipeline(num_features: int = 1 << 16) -> Pipeline:
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)
     assemble = VectorAssembler(inputCols=["rating", "tfidf"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, elasticNetParam=0.0)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01, elasticNetParam=0.0)
     return Pipeline(stages=[tokens, tf, idf, assemble, lr])
 
 
