@@ -73,9 +73,15 @@ def dedupe_reviews(df: DataFrame, key: str = "review_id") -> DataFrame:
     """
     if key not in df.columns:
         return df.dropDuplicates()
-    others = [F.col(c) for c in df.columns if c != key]
-    whole_row = F.when(F.col(key).isNull(), F.struct(*others))
-    return df.withColumn("_row", whole_row).dropDuplicates([key, "_row"]).drop("_row")
+    others = [c for c in df.columns if c != key]
+    with_id = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(*[F.first(c).alias(c) for c in others])
+        .select(*df.columns)
+    )
+    without_id = df.where(F.col(key).isNull()).dropDuplicates()
+    return with_id.unionByName(without_id)
 
 
 def _insert_after(df: DataFrame, anchor: str, new: dict[str, Column]) -> DataFrame:

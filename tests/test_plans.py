@@ -45,3 +45,10 @@ def test_top_per_group_uses_group_limit(spark, small_tables):
     df = windows.best_product_per_category(ratings)
     df.count()
     assert "WindowGroupLimit" in df._jdf.queryExecution().toString()
+
+
+def test_clean_reviews_support_set_operations(spark, small_tables):
+    clean = inputs.reviews(spark, small_tables)
+    assert clean.exceptAll(clean).count() == 0
+    joined = joins.all_products_with_reviews(inputs.catalogue(spark, small_tables), clean)
+    assert joined.exceptAll(joined).count() == 0
