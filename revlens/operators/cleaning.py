@@ -74,13 +74,14 @@ def dedupe_reviews(df: DataFrame, key: str = "review_id") -> DataFrame:
     if key not in df.columns:
         return df.dropDuplicates()
     others = [c for c in df.columns if c != key]
-    # Null for rows with an id; the whole row for rows without one.
-    whole_row = F.when(F.col(key).isNull(), F.struct(*[F.col(c) for c in others])).alias("_row")
-    return (
-        df.groupBy(F.col(key), whole_row)
+    with_id = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
         .agg(*[F.first(c).alias(c) for c in others])
         .select(*df.columns)
     )
+    without_id = df.where(F.col(key).isNull()).dropDuplicates()
+    return with_id.unionByName(without_id)
 
 
 def _insert_after(df: DataFrame, anchor: str, new: dict[str, Column]) -> DataFrame:
