@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import contamination, lines, mixing, simhash, toxicity
+from revlens.llm import contamination, language, lines, mixing, personal, quality, simhash, toxicity
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,3 +60,28 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(taken, "doc_id", "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
     )
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each text, and whether it passes the base rules and its group's limits."""
+    return quality.judge_texts(documents(spark, tables_dir))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of each text; a quarter of the documents is kept out of training."""
+    docs = documents(spark, tables_dir)
+    found = language.identify_languages(docs, language.learn_languages(docs.where(_part(4) != 2)))
+    return found.select("doc_id", (_part(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each text: certain spans by kind, their digest, and all spans."""
+    found = personal.find_personal_data(documents(spark, tables_dir))
+    count = lambda number: F.size(F.filter("strict", lambda x: x["kind"] == number)).cast("bigint")
+    counts = [count(number).alias(f"n_{kind}") for number, kind in enumerate(personal.KINDS)]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal.listed("strict"), 256).alias("base_sha256"),
+        personal.listed("spans").alias("spans"),
+    )

@@ -54,9 +54,9 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     place = F.struct("doc_id", "place")
     shared = runs.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b")
     near = runs.join(shared.select("fingerprint"), "fingerprint", "left_semi")
-    first = near.groupBy("fingerprint", "run").agg(F.min(F.struct("doc_id", "first_line")).alias("first"))
+    first = near.groupBy("run").agg(F.min(F.struct("doc_id", "first_line")).alias("first"))
     return (
-        near.join(first.where("first is not null"), ["fingerprint", "run"])
+        near.join(first.where("first is not null"), "run")
         .where(F.struct("doc_id", "first_line") > F.col("first"))
         .groupBy("doc_id")
         .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line")))).alias("repeated"))

@@ -186,4 +186,5 @@ def mix(
         cut = F.call_function("substring_index", F.col("text"), F.lit(" "), words.cast("int"))
         columns.append(F.when(words == F.col("n_words"), F.col("text")).otherwise(cut).alias("text"))
     same = F.col("source").eqNullSafe(F.col("piece_source")) & (F.col("block") == F.col("piece_block"))
-    return slots.join(pieces.withColumnRenamed("block", "piece_block"), same).where(words > 0).select(*columns)
+    # Spark can't foresee how many rows the slots expand to, so it mustn't broadcast them.
+    return slots.hint("merge").join(pieces.withColumnRenamed("block", "piece_block"), same).where(words > 0).select(*columns)
