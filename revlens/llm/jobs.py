@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import contamination, language, lines, mixing, personal, quality, simhash, toxicity
+from revlens.llm import contamination, language, lines, mixing, passages, personal, quality, simhash, toxicity
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,3 +85,17 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(personal.listed("strict"), 256).alias("base_sha256"),
         personal.listed("spans").alias("spans"),
     )
+
+
+def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each text repeats passages of earlier documents, and a digest of the rest."""
+    rest = passages.drop_repeated_passages(documents(spark, tables_dir))
+    return rest.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def byte_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of each text stand elsewhere, too, in how many stretches, and a digest of the rest."""
+    rest = passages.drop_repeated_bytes(documents(spark, tables_dir))
+    return rest.select(
+        "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
