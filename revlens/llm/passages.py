@@ -6,10 +6,10 @@ corpus has far fewer spans than units, and most repeats are settled by comparing
 spans: a span seen before is repeated from end to end. Only spans that share an anchor
 but differ are compared in detail, each different one once, however many copies it has.
 
-Details are compared in shards: all spans of an anchor are in one, which a ``Matcher``
-searches. An anchor with more than ``CROWDED`` different spans, such as a common phrase
-in ever new surroundings, would overload a shard; its runs are spread by their own
-hashes instead and compared one by one.
+Details are compared in shards: all spans of an anchor are in one, which a matcher
+searches. An anchor whose different spans hold more than ``Units.most`` units, such as a
+common phrase in ever new surroundings, would overload a shard's memory; its runs are
+spread by their own hashes instead and compared one by one.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from revlens.llm.arrays import BYTE, chunks, covered, prefix_sums, range_hash, w
 from revlens.llm.matchers import found_elsewhere, found_in_earlier
 from revlens.llm.store import stored
 
-CROWDED = 1000
 SHARD_BYTES = 1 << 20
 #: Rows of results that leave Python together.
 ROWS = 512
@@ -35,11 +34,16 @@ ROWS = 512
 
 @dataclass(frozen=True)
 class Units:
-    """What texts are made of: words or bytes; ``size`` of them make a passage, ``gram`` an anchor."""
+    """What texts are made of: words or bytes; ``size`` of them make a passage, ``gram`` an anchor.
+
+    A shard takes an anchor with up to ``most`` units: an automaton needs some 700 bytes
+    of memory for each word, a suffix array some 60 for each byte.
+    """
 
     of_words: bool
     size: int
     gram: int
+    most: int
 
     def read(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Rows from, up to, a hash for each unit, and where each row begins among the units."""
@@ -173,10 +177,11 @@ def repeated_ranges(docs: DataFrame, units: Units, matcher: Callable[..., np.nda
     spans = stored(corpus_spans(docs, units), "spans")
     first = F.min(F.struct("doc_id", "start", "length")).alias("first")
     different = stored(spans.groupBy("anchor", "span").agg(first, F.count("*").alias("times")), "different-spans")
-    varied = different.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
+    varied = different.groupBy("anchor").agg(F.count("*").alias("variants"), F.sum("first.length").alias("units"))
+    varied = varied.where("variants > 1")
     asked = (
         different.join(varied, "anchor")
-        .select("first.*", "anchor", "span", "times", (F.col("variants") > CROWDED).alias("crowded"))
+        .select("first.*", "anchor", "span", "times", (F.col("units") > units.most).alias("crowded"))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "length", "anchor", "span", "times", "crowded")).alias("asked"))
     )
@@ -245,8 +250,8 @@ def without_ranges(docs: DataFrame, ranges: DataFrame, units: Units) -> DataFram
     )
 
 
-WORDS = Units(of_words=True, size=50, gram=10)
-BYTES = Units(of_words=False, size=200, gram=20)
+WORDS = Units(of_words=True, size=50, gram=10, most=1 << 16)
+BYTES = Units(of_words=False, size=200, gram=20, most=1 << 22)
 
 
 def drop_repeated_passages(docs: DataFrame, units: Units = WORDS) -> DataFrame:
