@@ -203,7 +203,8 @@ def repeated_ranges(docs: DataFrame, units: Units, matcher: Callable[..., np.nda
     again = (F.col("earliest") < F.col("doc_id")) if only_later else (F.col("all_times") > 1)
     one_by_one = crowded.join(runs, "shard").where(again).select(F.col("doc_id").alias("first_doc"), "span", "offset", F.lit(units.size).alias("length"))
     partly = in_shards.union(one_by_one).withColumnRenamed("length", "found")
-    whole = spans.join(different.select("span", "anchor", "first.doc_id", "times").withColumnRenamed("doc_id", "first_doc"), ["anchor", "span"])
+    copied = different.select("span", F.col("first.doc_id").alias("first_doc"), "times")
+    whole = spans.select("doc_id", "start", "length", "span").join(copied, "span")
     whole = whole.where((F.col("first_doc") < F.col("doc_id")) if only_later else (F.col("times") > 1))
     ranges = whole.select("doc_id", "start", "length").union(
         spans.join(partly, (spans["span"] == partly["span"]) & (spans["doc_id"] == partly["first_doc"])).select(
