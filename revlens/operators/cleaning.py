@@ -7,6 +7,9 @@ extra columns through untouched.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +37,12 @@ def load_catalogue(products: DataFrame) -> DataFrame:
 
 
 def drop_empty_rows(df: DataFrame) -> DataFrame:
-    """Drop rows that are null in every column."""
-    return df.dropna(how="all")
+    """Drop rows that are null in every column.
+
+    Written as one "is not null" or another, so that Spark drops the whole check,
+    and the columns it reads, wherever a later step asks for one of them not to be null.
+    """
+    return df.where(reduce(or_, (F.col(f"`{c}`").isNotNull() for c in df.columns)))
 
 
 def sanitize_rating(df: DataFrame, column: str = "rating") -> DataFrame:

@@ -7,8 +7,7 @@ keep one output row per catalogue row, as a plain join does, while the
 
 Join strategy is left to Spark: adaptive execution replaces a sort-merge join
 with a broadcast join at run time when the measured side is small, and splits
-skewed partitions of a hot product otherwise. :func:`broadcast_join` adds an
-explicit hint only after checking the catalogue's row count.
+skewed partitions of a hot product otherwise.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from pyspark.sql import functions as F
 
 # Review columns that clash with catalogue columns and get a ``review_`` prefix.
 REVIEW_PREFIXED = ("product_name", "brand_name", "price_usd")
-# Largest catalogue, in rows, that broadcast_join will send to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def product_attributes(catalogue: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -141,21 +138,13 @@ def untitled_or_unreviewed(catalogue: DataFrame, reviews: DataFrame) -> DataFram
     return _with_unreviewed(paired, names, reviews).select("product_name", "review_title")
 
 
-def broadcast_join(
-    catalogue: DataFrame,
-    reviews: DataFrame,
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def broadcast_join(catalogue: DataFrame, reviews: DataFrame, how: str = "inner") -> DataFrame:
     """Join reviews to the catalogue without shuffling the reviews, when that is safe.
 
-    The catalogue is broadcast only if it has at most ``max_rows`` rows (one
-    count of the small side); beyond that the plain join is used and Spark picks
-    a shuffle join. Spark can broadcast only a side that is not preserved by the
-    join, so ``how`` may be ``inner``, ``left``, ``left_semi`` or ``left_anti``
-    with the reviews on the left.
+    Spark broadcasts the catalogue if its size in bytes, estimated or measured while
+    the query runs, is within ``spark.sql.autoBroadcastJoinThreshold``, and shuffles
+    both sides otherwise. It can broadcast only a side that the join doesn't preserve,
+    so ``how`` may be ``inner``, ``left``, ``left_semi`` or ``left_anti`` with the
+    reviews on the left.
     """
-    side = _catalogue_side(catalogue)
-    if side.count() <= max_rows:
-        side = F.broadcast(side)
-    return _review_side(reviews).join(side, "product_id", how)
+    return _review_side(reviews).join(_catalogue_side(catalogue), "product_id", how)

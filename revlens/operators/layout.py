@@ -13,6 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Reviews that one task handles comfortably, and that make an output file of a good size.
+ROWS_PER_TASK = 100_000
+ROWS_PER_FILE = 500_000
+
+
+def partitions_for(rows: int, rows_each: int) -> int:
+    """Partitions that hold about ``rows_each`` rows each, one at least."""
+    return max(1, -(-rows // rows_each))
+
+
 def partition_count(df: DataFrame) -> int:
     """Number of non-empty partitions of ``df`` (one small job)."""
     return df.select(F.spark_partition_id().alias("p")).distinct().count()

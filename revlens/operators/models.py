@@ -17,18 +17,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import parse_lenient_date, parse_rating
-from revlens.operators.cleaning import drop_empty_rows
+from revlens.operators.cleaning import dedupe_reviews, drop_empty_rows
 
 # Shrinkage of reviewer and product biases toward zero, in pseudo-reviews.
 REVIEWER_SHRINK = 25.0
 PRODUCT_SHRINK = 5.0
-BIAS_ROUNDS = 4
+# Largest change of a product's bias, in stars, at which fitting has settled.
+BIAS_TOLERANCE = 0.001
+# A limit for training that never settles; it normally ends well before.
+MAX_ITERATIONS = 1000
 MIN_REVIEWS_TO_HOLD_OUT = 3
 
 
 def rated_reviews(raw: DataFrame) -> DataFrame:
     """Clean reviews whose raw rating passed the rating rule (none imputed), with reviewer and product."""
-    rows = drop_empty_rows(raw).dropDuplicates()
+    rows = dedupe_reviews(drop_empty_rows(raw))
     return rows.select(
         "review_id",
         "author_id",
@@ -54,12 +57,18 @@ def split_latest(rated: DataFrame, min_reviews: int = MIN_REVIEWS_TO_HOLD_OUT) -
     return train, test
 
 
-def fit_biases(train: DataFrame, rounds: int = BIAS_ROUNDS) -> tuple[Column, DataFrame, DataFrame]:
-    """Fit mean, product biases and reviewer biases by alternating shrunk averages of residuals."""
+def fit_biases(train: DataFrame, tolerance: float = BIAS_TOLERANCE) -> tuple[Column, DataFrame, DataFrame]:
+    """Fit mean, product biases and reviewer biases by alternating shrunk averages of residuals.
+
+    Rounds go on until no product's bias changes by more than ``tolerance``. The narrow
+    training rows are kept for them, so the raw reviews are read once.
+    """
+    train = train.select("author_id", "product_id", "rating").persist()
     mu = train.select(F.avg("rating")).scalar()
     authors = train.select("author_id").distinct().withColumn("b_u", F.lit(0.0))
     products = None
-    for _ in range(rounds):
+    change = None
+    while change is None or change > tolerance:
         with_u = train.join(authors, "author_id", "left")
         new_products = with_u.groupBy("product_id").agg(
             (F.sum(F.col("rating") - mu - F.coalesce("b_u", F.lit(0.0))) / (F.count(F.lit(1)) + PRODUCT_SHRINK)).alias("b_i")
@@ -70,10 +79,14 @@ def fit_biases(train: DataFrame, rounds: int = BIAS_ROUNDS) -> tuple[Column, Dat
         ).persist()
         # Materialize this round before releasing the previous one it was built from.
         new_authors.count()
+        before = products.withColumnRenamed("b_i", "_before") if products is not None else new_products.select("product_id", F.lit(0.0).alias("_before"))
+        moved = new_products.join(before, "product_id").agg(F.max(F.abs(F.col("b_i") - F.col("_before"))))
+        change = moved.first()[0] or 0.0
         for old in (products, authors):
             if old is not None:
                 old.unpersist()
         products, authors = new_products, new_authors
+    train.unpersist()
     return mu, products, authors
 
 
@@ -125,7 +138,7 @@ def recommendation_pipeline(num_features: int = 1 << 16) -> Pipeline:
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)
     assemble = VectorAssembler(inputCols=["rating", "tfidf"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01, elasticNetParam=0.0)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=MAX_ITERATIONS, regParam=0.01, elasticNetParam=0.0)
     return Pipeline(stages=[tokens, tf, idf, assemble, lr])
 
 

@@ -14,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import joins, metrics, windows
+from revlens.operators import joins, merchandising, metrics, windows
 from revlens.operators.cleaning import clean_reviews as clean
 from revlens.operators.cleaning import drop_empty_rows
 from revlens.operators.cleaning import load_catalogue as type_catalogue
-from revlens.plans.inputs import catalogue, raw_reviews, reviews
+from revlens.plans.inputs import brands, catalogue, raw_reviews, reviews
 from revlens.sources.tables import read_product_info
 from revlens.sources.storage import (
     append_csv,
@@ -41,6 +41,12 @@ def load_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store(catalogue(spark, tables_dir), f"{output_dir(spark, 'load_catalogue')}/catalogue")
 
 
+def clean_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge and tidy the catalogue to one row per product and store it as Parquet."""
+    tidy = merchandising.clean_catalogue(catalogue(spark, tables_dir), brands(spark, tables_dir))
+    return store(tidy, f"{output_dir(spark, 'clean_catalogue')}/clean_catalogue")
+
+
 def clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw reviews and store them as Parquet."""
     return store(reviews(spark, tables_dir), f"{output_dir(spark, 'clean_reviews')}/clean_reviews")

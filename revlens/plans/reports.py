@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import approx, cleaning, joins, layout, metrics, models, profiling, selection, windows
+from revlens.operators import approx, cleaning, joins, layout, merchandising, metrics, models, profiling, selection, windows
 from revlens.plans.inputs import brands, catalogue, raw_reviews, reviews
 from revlens.sources.tables import read_product_info
 
@@ -356,6 +356,24 @@ def days_between_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.days_between_reviews(catalogue(spark, tables_dir), reviews(spark, tables_dir))
 
 
+# Merchandising.
+
+
+def rating_trend_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rating per product and quarter, with its change from the quarter before."""
+    return merchandising.rating_trend_by_product(catalogue(spark, tables_dir), reviews(spark, tables_dir))
+
+
+def reviewer_product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of each reviewer's reviews in each primary category."""
+    return merchandising.reviewer_product_affinity(catalogue(spark, tables_dir), reviews(spark, tables_dir))
+
+
+def brand_and_category_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brand performance and category review counts from a single join."""
+    return merchandising.brand_and_category_reports(catalogue(spark, tables_dir), reviews(spark, tables_dir))
+
+
 # Models.
 
 
@@ -373,10 +391,11 @@ def recommendation_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def review_partition_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per partition of the clean reviews spread over 5 partitions, then merged into 2."""
+    """Rows per partition of the clean reviews spread evenly for parallel work, then merged into larger files."""
     clean = reviews(spark, tables_dir)
-    spread = layout.repartition_reviews(clean, 5)
-    merged = layout.coalesce_reviews(spread, 2)
+    rows = clean.count()
+    spread = layout.repartition_reviews(clean, layout.partitions_for(rows, layout.ROWS_PER_TASK))
+    merged = layout.coalesce_reviews(spread, layout.partitions_for(rows, layout.ROWS_PER_FILE))
     return layout.partition_profile(spread).withColumn("step", F.lit("repartition")).unionByName(
         layout.partition_profile(merged).withColumn("step", F.lit("coalesce"))
     ).select("step", "partition_id", "rows")

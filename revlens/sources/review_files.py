@@ -81,6 +81,7 @@ def split_records(lines: list[str], first_line_no: int) -> Iterator[tuple[int, s
     None when the text cannot be split (a quote left open at the end of the
     file). Blank lines between records are skipped.
     """
+    csv.field_size_limit(sys.maxsize)  # a review can be longer than the parser's usual 131,072 characters
     pos = 0
     n = len(lines)
     source = (line + "\n" for line in lines)

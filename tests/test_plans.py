@@ -34,10 +34,9 @@ def test_price_filter_reaches_scan(spark, small_tables):
     assert "PushedFilters: [IsNotNull(price_usd), GreaterThan(price_usd,2000.0)]" in plan_of(df)
 
 
-def test_summary_prunes_review_columns(spark, small_tables):
-    df = metrics.product_summary(inputs.catalogue(spark, small_tables), inputs.reviews(spark, small_tables))
-    text = plan_of(df)
-    assert "ReadSchema" in text
+def test_product_count_reads_two_review_columns(spark, small_tables):
+    df = metrics.review_count_by_product(inputs.catalogue(spark, small_tables), inputs.reviews(spark, small_tables))
+    assert "ReadSchema: struct<review_id:bigint,product_id:string>" in plan_of(df)
 
 
 def test_top_per_group_uses_group_limit(spark, small_tables):
