@@ -97,7 +97,8 @@ def learn_languages(docs: DataFrame) -> LanguageProfiles:
             )
 
     known = docs.select("lang", "text").where("lang is not null")
-    sums = known.mapInArrow(bundles, "lang string, place bigint, value bigint").groupBy("lang", "place").agg(F.sum("value").alias("value"))
+    sums = known.mapInArrow(bundles, "lang string, place bigint, value bigint").groupBy("lang", "place")
+    sums = sums.agg(F.sum("value").alias("value"))
     rows = sums.orderBy("lang", "place").toArrow()
     profiles = rows["value"].to_numpy().reshape(-1, DIMENSIONS).astype(np.float64)
     profiles /= np.linalg.norm(profiles, axis=1, keepdims=True) + 1e-9

@@ -28,7 +28,10 @@ A_WORD = r"[^\x20\x09-\x0D]"
 def line_runs(docs: DataFrame, min_lines: int) -> DataFrame:
     """Each run of ``min_lines`` lines: its place, its fingerprint and a hash of all its lines."""
     lines = F.split("text", "\n", -1)
-    solid = F.filter(F.transform(lines, lambda x, i: F.when(x.rlike(A_WORD), F.struct(i.alias("line"), F.xxhash64(x).alias("hash")))), lambda x: x.isNotNull())
+    numbered = F.transform(
+        lines, lambda x, i: F.when(x.rlike(A_WORD), F.struct(i.alias("line"), F.xxhash64(x).alias("hash")))
+    )
+    solid = F.filter(numbered, lambda x: x.isNotNull())
 
     def run(start):
         part = F.slice("solid", start + 1, min_lines)

@@ -141,6 +141,7 @@ def draw_slots(targets: DataFrame, block_words: int, shards: int) -> DataFrame:
     passes = F.floor(F.col("words") / F.col("source_size"))
     rest = F.col("words") - passes * F.col("source_size")
     slots = passes * blocks + F.ceil(rest / block_words)
+    in_part = F.least(F.lit(CELLS), F.col("slots") - F.col("part") * CELLS)
     number = F.col("part") * CELLS + F.col("step")
     in_pass = number % F.col("blocks")
     key = F.coalesce(F.xxhash64("source"), F.lit(0))
@@ -152,7 +153,7 @@ def draw_slots(targets: DataFrame, block_words: int, shards: int) -> DataFrame:
         .select("source", blocks.alias("blocks"), slots.alias("slots"), rest.alias("rest"))
         .select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("slots") - 1) / CELLS))).alias("part"))
         .repartition("source", "part")
-        .select("*", F.explode(F.sequence(F.lit(0), F.least(F.lit(CELLS), F.col("slots") - F.col("part") * CELLS).cast("int") - 1)).alias("step"))
+        .select("*", F.explode(F.sequence(F.lit(0), in_part.cast("int") - 1)).alias("step"))
         .select(
             F.pmod(F.xxhash64(key, number, F.lit("shard")), F.lit(shards)).alias("shard"),
             F.xxhash64(key, number, F.lit("slot")).alias("slot"),

@@ -117,8 +117,9 @@ def _content(units: Units):
                             runs = range_hash(sums, at, at + units.size).view(np.int64).tolist()
                             rows += [(run, i, x["span"], x["times"], k, None) for k, run in enumerate(runs)]
                         else:
-                            part = text[x["start"] : x["start"] + x["length"]].to_pybytes() if data is None else data[a:b].tobytes()
-                            rows.append((x["anchor"], i, x["span"], x["times"], 0, part))
+                            start = x["start"]
+                            whole = text[start : start + x["length"]].to_pybytes() if data is None else data[a:b].tobytes()
+                            rows.append((x["anchor"], i, x["span"], x["times"], 0, whole))
                 shard, at, span, times, offset, part = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -142,11 +143,17 @@ def _search_shards(units: Units, matcher: Callable[..., np.ndarray]):
         content = np.frombuffer(parts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].copy().view(kind)
         bounds = (offsets - offsets[0]) // np.dtype(kind).itemsize
         found = matcher(content, bounds, rows["doc_id"].to_numpy(), rows["times"].to_numpy(), units.size)
-        first = np.flatnonzero(found & ~np.append(False, found[:-1]) | (found & np.isin(np.arange(len(found)), bounds)))
-        last = np.flatnonzero(found & ~np.append(found[1:], False) | (found & np.isin(np.arange(len(found)) + 1, bounds)))
+        edge = np.zeros(len(found) + 1, bool)  # neighbouring runs found make one range, but never across spans
+        edge[bounds] = True
+        first = np.flatnonzero(found & (edge[:-1] | ~np.append(False, found[:-1])))
+        last = np.flatnonzero(found & (edge[1:] | ~np.append(found[1:], False)))
         of = np.searchsorted(bounds, first, "right") - 1
         return pa.RecordBatch.from_arrays(
-            [rows["doc_id"].take(pa.array(of)).combine_chunks(), rows["span"].take(pa.array(of)).combine_chunks(), pa.array(first - bounds[of]), pa.array(last - first + units.size)],
+            [
+                *(rows[c].take(pa.array(of)).combine_chunks() for c in ("doc_id", "span")),
+                pa.array(first - bounds[of]),
+                pa.array(last - first + units.size),
+            ],
             ["first_doc", "span", "offset", "length"],
         )
 
@@ -201,7 +208,10 @@ def repeated_ranges(docs: DataFrame, units: Units, matcher: Callable[..., np.nda
     crowded = content.where("part is null")
     runs = crowded.groupBy("shard").agg(F.min("doc_id").alias("earliest"), F.sum("times").alias("all_times"))
     again = (F.col("earliest") < F.col("doc_id")) if only_later else (F.col("all_times") > 1)
-    one_by_one = crowded.join(runs, "shard").where(again).select(F.col("doc_id").alias("first_doc"), "span", "offset", F.lit(units.size).alias("length"))
+    one_by_one = crowded.join(runs, "shard").where(again)
+    one_by_one = one_by_one.select(
+        F.col("doc_id").alias("first_doc"), "span", "offset", F.lit(units.size).alias("length")
+    )
     partly = in_shards.union(one_by_one).withColumnRenamed("length", "found")
     copied = different.select("span", F.col("first.doc_id").alias("first_doc"), "times")
     whole = spans.select("doc_id", "start", "length", "span").join(copied, "span")

@@ -101,7 +101,10 @@ def passes_luhn(digits: Column) -> Column:
 def _is_valid(kind: str, value: Column) -> Column:
     digits = _digits(value)
     if kind == "ip":
-        return F.forall(F.split(value, r"\."), lambda x: F.length(F.regexp_replace(x, "^0+", "")).between(0, 3) & (F.coalesce(x.try_cast("decimal(38,0)"), F.lit(0)) <= 255))
+        return F.forall(
+            F.transform(F.split(value, r"\."), lambda x: F.regexp_replace(x, "^0+(?=.)", "")),
+            lambda x: (F.length(x) <= 3) & (x.try_cast("int") <= 255),
+        )
     if kind == "card":
         return F.length(digits).between(12, 19) & passes_luhn(digits)
     if kind == "phone":
@@ -201,7 +204,8 @@ def find_personal_data(docs: DataFrame, max_training: int = MAX_TRAINING) -> Dat
     found = stored(search(docs), "spans")
     likely = likely_spans(found.where(F.size("candidates") > 0), max_training)
     more = likely.groupBy("doc_id").agg(F.collect_list(F.struct("start", "kind", "end")).alias("likely"))
-    spans = F.array_sort(F.array_distinct(F.concat("strict", F.coalesce("likely", F.array().cast("array<struct<start:int,kind:int,end:int>>")))))
+    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    spans = F.array_sort(F.array_distinct(F.concat("strict", F.coalesce("likely", none))))
     return found.join(more, "doc_id", "left").select("doc_id", "strict", spans.alias("spans"))
 
 

@@ -38,7 +38,8 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     if not words:
         return 0
     count = max(1, len(words) - shingle_words + 1)
-    shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle_words)), strict=False)) if count > 1 else [b" ".join(words)]
+    runs = zip(*(words[i:] for i in range(shingle_words)), strict=False) if count > 1 else [words]
+    shingles = map(b" ".join, runs)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, count)
     ones = np.zeros(64, np.int64)
     for part in np.array_split(hashes, len(hashes) // 65536 + 1):
@@ -127,7 +128,7 @@ def close_links(nodes: DataFrame, radius: int = RADIUS, tile: int = TILE) -> Dat
     alone = F.array(F.struct(F.lit(0).cast("bigint").alias("a"), F.lit(0).cast("bigint").alias("b")))
     return (
         keyed.join(crowded, ["block", "value"], "left")
-        .select("node", "fingerprint", "block", "value", F.explode(F.when(F.col("count").isNull(), alone).otherwise(pairs)).alias("pair"))
+        .withColumn("pair", F.explode(F.when(F.col("count").isNull(), alone).otherwise(pairs)))
         .select("node", "fingerprint", F.xxhash64("block", "value", "pair").alias("tile"))
         .repartition("tile")
         .sortWithinPartitions("tile", "node")
