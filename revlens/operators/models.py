@@ -79,7 +79,8 @@ def fit_biases(train: DataFrame, tolerance: float = BIAS_TOLERANCE) -> tuple[Col
         ).persist()
         # Materialize this round before releasing the previous one it was built from.
         new_authors.count()
-        before = products.withColumnRenamed("b_i", "_before") if products is not None else new_products.select("product_id", F.lit(0.0).alias("_before"))
+        before = products if products is not None else new_products.withColumn("b_i", F.lit(0.0))
+        before = before.withColumnRenamed("b_i", "_before")
         moved = new_products.join(before, "product_id").agg(F.max(F.abs(F.col("b_i") - F.col("_before"))))
         change = moved.first()[0] or 0.0
         for old in (products, authors):
