@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from revlens.operators import changes
 from revlens.operators.cleaning import load_catalogue
@@ -67,15 +66,16 @@ class SummaryRefresher:
         previous = read_parquet(self.spark, self._counters_path(self.version))
         target = self._counters_path(self.version + 1)
 
+        merged = False
+
         def keep_counters(before: DataFrame, after: DataFrame) -> None:
+            nonlocal merged
             store_counters(adjust_counters(previous, before, after), target)
+            merged = True
 
         changes.apply_changes(self.spark, self.table, batch, self.buckets, on_merge=keep_counters)
-        try:
-            counters = read_parquet(self.spark, target)
-        except AnalysisException:
-            # No change in the batch: the counters stay as they were.
-            counters = store_counters(previous, target)
+        # Without a change the counters stay as they were; a reused folder may hold others of an earlier run.
+        counters = read_parquet(self.spark, target) if merged else store_counters(previous, target)
         self.version += 1
         return self._publish(counters)
 

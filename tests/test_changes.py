@@ -83,6 +83,17 @@ def test_refresh_matches_full_rebuild(spark, tmp_dir):
         assert g == e
 
 
+def test_empty_batch_in_a_reused_folder_changes_nothing(spark, tmp_dir):
+    base, feed = frames(spark)
+    catalogue = load_catalogue(golden_products(spark))
+    earlier = SummaryRefresher(catalogue, tmp_dir, 4)
+    earlier.start(base)
+    earlier.apply(feed.where("day(delivered_at) = 1"))
+    refresher = SummaryRefresher(catalogue, tmp_dir, 4)
+    before = sorted(refresher.start(base).collect())
+    assert sorted(refresher.apply(feed.where("false")).collect()) == before
+
+
 def test_counters_law(spark):
     base, _ = frames(spark)
     rows = changes.as_table_rows(changes.base_reviews(base), 4)
