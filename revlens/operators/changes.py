@@ -1,159 +1,94 @@
-"""Apply the review change feed to a stored review table.
-
-The stored table keeps, next to the review columns, the version of the change
-that last wrote each row (``_delivered_at``, ``_change_id``; null for rows of
-the initial load) and a ``_deleted`` flag. A delete leaves a tombstone, so a
-change that arrives late can be compared with what the table already holds:
-the row with the higher version always wins. That makes applying changes
-order-independent and idempotent: one day at a time gives the same table as
-all days at once, and applying a day twice changes nothing.
-
-The table is partitioned by a hash bucket of ``review_id``. A batch of changes
-rewrites only the buckets it touches (dynamic partition overwrite, which swaps
-the buckets in only when the write commits), and the merge of old and new rows
-is an aggregation per review id, which Spark combines before the shuffle.
+"""The stored review table behind the change feed.
+
+A table is a folder with two Parquet datasets: ``base``, the reviews as first
+loaded, and ``changes``, the log of every change applied since. Applying a batch
+only appends to the log, so a job stopped at any moment loses nothing and a batch
+applied twice changes nothing; and its cost follows the changes, not the table.
+Readers merge the two: the newest change of a review wins, whatever order changes
+arrived in, and reviews without changes come straight from the base.
+
+When the log has grown to the size of the base, start a new table from
+:func:`current_reviews`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revlens.operators.cleaning import drop_empty_rows
-from revlens.sources.tables import REVIEW_SCHEMA
+from revlens.operators.cleaning import dedupe_reviews, drop_empty_rows
+from revlens.sources.tables import DELIVERY_SCHEMA, REVIEW_SCHEMA
 
-BUCKET = "_bucket"
-DELIVERED = "_delivered_at"
-CHANGE = "_change_id"
-DELETED = "_deleted"
 REVIEW_COLUMNS = REVIEW_SCHEMA.fieldNames()
-DEFAULT_BUCKETS = 64
 
 
-def bucket_of(review_id: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(review_id), F.lit(buckets)).cast("int")
+def base_reviews(raw: DataFrame) -> DataFrame:
+    """The review table as first loaded: no all-null rows and no repeats."""
+    return dedupe_reviews(drop_empty_rows(raw)).select(*REVIEW_COLUMNS)
+
 
+def init_review_table(raw: DataFrame, path: str) -> None:
+    """Replace the stored review table at ``path`` with the initial load of ``raw``."""
+    base_reviews(raw).write.mode("overwrite").parquet(f"{path}/base")
+    no_changes = raw.sparkSession.createDataFrame([], DELIVERY_SCHEMA)
+    no_changes.write.mode("overwrite").parquet(f"{path}/changes")
 
-def _version_order() -> Column:
-    """Larger means newer: loaded rows lose to any change; then delivery time, then change id."""
-    return F.struct(F.col(DELIVERED).isNotNull(), F.col(DELIVERED), F.col(CHANGE))
 
+def stored_base(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(REVIEW_SCHEMA).parquet(f"{path}/base")
 
-def base_reviews(raw: DataFrame) -> DataFrame:
-    """The review table as first loaded: no all-null rows and no exact repeats."""
-    return drop_empty_rows(raw).dropDuplicates().select(*REVIEW_COLUMNS)
-
-
-def as_table_rows(base: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Initial-load rows in the stored layout: no version, not deleted."""
-    return base.select(
-        *REVIEW_COLUMNS,
-        F.lit(None).cast("timestamp_ntz").alias(DELIVERED),
-        F.lit(None).cast("bigint").alias(CHANGE),
-        F.lit(False).alias(DELETED),
-        bucket_of(F.col("review_id"), buckets).alias(BUCKET),
-    )
 
+def stored_changes(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{path}/changes")
 
-def latest_changes(deliveries: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """The last change per review id, in the stored layout.
 
-    Redelivered copies of a change are identical, so they collapse here too.
-    A delete becomes a tombstone with null review columns.
-    """
-    payload = F.struct(*[F.col(c) for c in REVIEW_COLUMNS if c != "review_id"], "op", "delivered_at", "change_id")
-    order = F.struct(F.col("delivered_at"), F.col("change_id"))
-    last = deliveries.groupBy("review_id").agg(F.max_by(payload, order).alias("_c"))
-    deleted = F.col("_c.op") == "delete"
-    return last.select(
-        "review_id",
-        *[F.when(~deleted, F.col(f"_c.{c}")).alias(c) for c in REVIEW_COLUMNS if c != "review_id"],
-        F.col("_c.delivered_at").alias(DELIVERED),
-        F.col("_c.change_id").alias(CHANGE),
-        deleted.alias(DELETED),
-        bucket_of(F.col("review_id"), buckets).alias(BUCKET),
-    ).select(*REVIEW_COLUMNS, DELIVERED, CHANGE, DELETED, BUCKET)
-
-
-def init_review_table(raw: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the stored review table at ``path`` with the initial load of ``raw``."""
-    rows = as_table_rows(base_reviews(raw), buckets)
-    rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+def apply_changes(path: str, deliveries: DataFrame) -> None:
+    """Add a batch of changes to the stored table."""
+    deliveries.select(*DELIVERY_SCHEMA.fieldNames()).write.mode("append").parquet(f"{path}/changes")
 
 
-def read_review_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table with bookkeeping columns and tombstones."""
-    return spark.read.parquet(path)
+def merge(base: DataFrame, changes: DataFrame, columns: list[str] = REVIEW_COLUMNS) -> DataFrame:
+    """The given columns of ``base`` after ``changes``: per review the last upsert, or nothing after a delete."""
+    others = [c for c in columns if c != "review_id"]
+    last = changes.groupBy("review_id").agg(
+        F.max_by(F.struct("op", *others), F.struct("delivered_at", "change_id")).alias("_last")
+    )
+    upserts = last.where(F.col("_last.op") != "delete").select("review_id", *[f"_last.{c}" for c in others])
+    untouched = base.join(changes.select("review_id").distinct(), "review_id", "left_anti")
+    return untouched.select(*columns).unionByName(upserts)
 
 
 def current_reviews(spark: SparkSession, path: str) -> DataFrame:
     """The reviews as they stand: one row per surviving review id, raw review columns."""
-    return read_review_table(spark, path).where(~F.col(DELETED)).select(*REVIEW_COLUMNS)
-
-
-def apply_changes(
-    spark: SparkSession,
-    path: str,
-    deliveries: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
-    on_merge: Callable[[DataFrame, DataFrame], None] | None = None,
-) -> None:
-    """Merge a batch of changes into the stored table, rewriting only touched buckets.
-
-    ``on_merge(before, after)`` receives the rows of the changed review ids
-    before and after the merge, and runs before the table is rewritten, so
-    whatever it stores is derived from the table as it was. The rewrite uses
-    dynamic partition overwrite, which replaces the touched buckets only when
-    the write commits; a task retried during the write still reads the old
-    rows, so no checkpoint is needed.
-    """
-    changes = latest_changes(deliveries, buckets).persist()
-    merged = None
-    try:
-        # At most `buckets` values, so the list is small whatever the data size.
-        touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        stored = read_review_table(spark, path).where(F.col(BUCKET).isin(touched))
-        cols = [c for c in changes.columns if c != "review_id"]
-        rows = stored.select(*changes.columns, F.lit(False).alias("_new")).unionByName(
-            changes.withColumn("_new", F.lit(True))
-        )
-        merged = (
-            rows.groupBy("review_id")
-            .agg(
-                F.max_by(F.struct(*cols), _version_order()).alias("_win"),
-                F.first(F.when(~F.col("_new"), F.struct(*cols)), ignorenulls=True).alias("_old"),
-                F.max("_new").alias("_changed"),
-            )
-            .persist()
-        )
-        if on_merge is not None:
-            changed = merged.where("_changed")
-            before = changed.where(F.col("_old").isNotNull()).select(
-                "review_id", *[F.col(f"_old.{c}").alias(c) for c in cols]
-            )
-            after = changed.select("review_id", *[F.col(f"_win.{c}").alias(c) for c in cols])
-            on_merge(before, after)
-        winners = merged.select("review_id", *[F.col(f"_win.{c}").alias(c) for c in cols])
-        (
-            winners.repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(path)
-        )
-    finally:
-        changes.unpersist()
-        if merged is not None:
-            merged.unpersist()
-
-
-def merge_deliveries(raw: DataFrame, deliveries: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    return merge(stored_base(spark, path), stored_changes(spark, path))
+
+
+def merge_deliveries(raw: DataFrame, deliveries: DataFrame, path: str) -> DataFrame:
     """Load ``raw`` as the review table at ``path``, apply ``deliveries``, return the current reviews."""
-    spark = raw.sparkSession
-    init_review_table(raw, path, buckets)
-    apply_changes(spark, path, deliveries, buckets)
-    return current_reviews(spark, path)
+    init_review_table(raw, path)
+    apply_changes(path, deliveries)
+    return current_reviews(raw.sparkSession, path)
+
+
+def review_history(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every version of each review with the period in which it was valid.
+
+    The first export's version has no change id and no start; each upsert adds a
+    version, and the review's next change, a delete included, ends it. Only the
+    changes are ordered per review; the export's rows just learn their first change.
+    """
+    changes = deliveries.repartition("review_id").dropDuplicates(["review_id", "change_id"])
+    in_order = Window.partitionBy("review_id").orderBy("delivered_at", "change_id")
+    edits = (
+        changes.withColumn("valid_to", F.lead("delivered_at").over(in_order))
+        .where(F.col("op") == "upsert")
+        .withColumnRenamed("delivered_at", "valid_from")
+    )
+    first_change = deliveries.groupBy("review_id").agg(F.min("delivered_at").alias("valid_to"))
+    exported = base_reviews(raw).join(first_change, "review_id", "left")
+    versions = exported.unionByName(edits.drop("op"), allowMissingColumns=True)
+    return versions.select(
+        "review_id", "change_id", "valid_from", "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+        *[c for c in REVIEW_COLUMNS if c != "review_id"],
+    )

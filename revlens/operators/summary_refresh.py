@@ -18,18 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import parse_rating
-from revlens.operators.changes import DELETED
 from revlens.operators.joins import product_attributes
-from revlens.sources.storage import write_parquet
 
 COUNTERS = ["n", "n_valid", "sum_valid"]
 
 
 def rating_counters(rows: DataFrame, sign: int = 1) -> DataFrame:
-    """Per product id: signed review count, valid-rating count and valid-rating sum of live rows."""
-    live = rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows
+    """Per product id: signed review count, valid-rating count and valid-rating sum."""
     valid = parse_rating("rating")
-    return live.groupBy("product_id").agg(
+    return rows.groupBy("product_id").agg(
         (F.count(F.lit(1)) * sign).alias("n"),
         (F.count(valid) * sign).alias("n_valid"),
         (F.coalesce(F.sum(valid), F.lit(0.0)) * sign).alias("sum_valid"),
@@ -56,9 +53,3 @@ def summary_from_counters(catalogue: DataFrame, counters: DataFrame) -> DataFram
         avg.alias("avg_rating"),
         F.col("n").cast("bigint").alias("total_reviews"),
     )
-
-
-def store_counters(counters: DataFrame, path: str) -> DataFrame:
-    """Store counters at ``path`` (a new folder per version, never the one they were read from)."""
-    write_parquet(counters, path)
-    return counters.sparkSession.read.parquet(path)

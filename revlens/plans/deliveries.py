@@ -1,4 +1,4 @@
-"""Batch jobs over the review change feed: merge it, and refresh the summary day by day."""
+"""Batch jobs over the review change feed: merge it, list its versions, and refresh the summary day by day."""
 
 from __future__ import annotations
 
@@ -7,92 +7,80 @@ from pyspark.sql import functions as F
 
 from revlens.operators import changes
 from revlens.operators.cleaning import load_catalogue
-from revlens.operators.summary_refresh import (
-    adjust_counters,
-    rating_counters,
-    store_counters,
-    summary_from_counters,
-)
+from revlens.operators.summary_refresh import adjust_counters, rating_counters, summary_from_counters
 from revlens.sources.storage import output_dir, read_parquet, write_parquet
 from revlens.sources.tables import read_product_info, read_review_deliveries, read_reviews
 
 
-# Hash buckets of the stored review table in the jobs below; choose about one
-# bucket per gigabyte of stored reviews for a production table.
-TABLE_BUCKETS = 8
-
-
 def merge_review_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the review table, apply the whole change feed, return the reviews as they stand."""
     out = output_dir(spark, "merge_review_deliveries")
     return changes.merge_deliveries(
-        read_reviews(spark, tables_dir), read_review_deliveries(spark, tables_dir), f"{out}/reviews", TABLE_BUCKETS
+        read_reviews(spark, tables_dir), read_review_deliveries(spark, tables_dir), f"{out}/reviews"
     )
 
 
-def delivery_days(deliveries: DataFrame) -> list:
-    """The calendar days of ``delivered_at`` in the feed, in order (one small row per day)."""
-    day = F.to_date("delivered_at")
-    return [r[0] for r in deliveries.select(day.alias("d")).distinct().orderBy("d").collect()]
+def review_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each review, from the first export through all delivered edits."""
+    return changes.review_history(read_reviews(spark, tables_dir), read_review_deliveries(spark, tables_dir))
 
 
 class SummaryRefresher:
     """Keeps a stored review table, rating counters and product summary in step.
 
-    ``start`` loads the review table and builds the counters; ``apply`` merges
+    ``start`` loads the review table and builds the counters; ``apply`` adds
     one batch of changes (a delivery day) and rewrites the summary. Counters
     are stored as a new version per batch, next to the earlier ones, so a
     batch never overwrites the data it reads.
     """
 
-    def __init__(self, catalogue: DataFrame, out: str, buckets: int = changes.DEFAULT_BUCKETS):
+    def __init__(self, catalogue: DataFrame, out: str):
         self.spark = catalogue.sparkSession
         self.catalogue = catalogue
         self.table = f"{out}/reviews"
         self.counters_root = f"{out}/rating_counters"
         self.summary_path = f"{out}/product_summary"
-        self.buckets = buckets
         self.version = 0
 
-    def _counters_path(self, version: int) -> str:
-        return f"{self.counters_root}/version={version}"
+    def _store_counters(self, counters: DataFrame) -> DataFrame:
+        path = f"{self.counters_root}/version={self.version}"
+        write_parquet(counters, path)
+        return read_parquet(self.spark, path)
 
     def start(self, raw_reviews: DataFrame) -> DataFrame:
-        changes.init_review_table(raw_reviews, self.table, self.buckets)
-        counters = rating_counters(changes.read_review_table(self.spark, self.table))
-        return self._publish(store_counters(counters, self._counters_path(self.version)))
+        changes.init_review_table(raw_reviews, self.table)
+        self.version = 0
+        self.counters = self._store_counters(rating_counters(changes.stored_base(self.spark, self.table)))
+        return self._publish()
 
     def apply(self, batch: DataFrame) -> DataFrame:
-        previous = read_parquet(self.spark, self._counters_path(self.version))
-        target = self._counters_path(self.version + 1)
-
-        merged = False
-
-        def keep_counters(before: DataFrame, after: DataFrame) -> None:
-            nonlocal merged
-            store_counters(adjust_counters(previous, before, after), target)
-            merged = True
-
-        changes.apply_changes(self.spark, self.table, batch, self.buckets, on_merge=keep_counters)
-        # Without a change the counters stay as they were; a reused folder may hold others of an earlier run.
-        counters = read_parquet(self.spark, target) if merged else store_counters(previous, target)
+        ids = batch.select("review_id").distinct()
+        base = changes.stored_base(self.spark, self.table).join(ids, "review_id", "left_semi")
+        earlier = changes.stored_changes(self.spark, self.table).join(ids, "review_id", "left_semi")
+        rated = ["review_id", "product_id", "rating"]
+        before = changes.merge(base, earlier, rated)
+        after = changes.merge(base, earlier.unionByName(batch.select(*earlier.columns)), rated)
         self.version += 1
-        return self._publish(counters)
+        self.counters = self._store_counters(adjust_counters(self.counters, before, after))
+        changes.apply_changes(self.table, batch)
+        return self._publish()
 
-    def _publish(self, counters: DataFrame) -> DataFrame:
-        write_parquet(summary_from_counters(self.catalogue, counters), self.summary_path)
+    def _publish(self) -> DataFrame:
+        write_parquet(summary_from_counters(self.catalogue, self.counters), self.summary_path)
         return read_parquet(self.spark, self.summary_path)
 
 
 def refresh_product_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the reviews, then apply the change feed one delivery day at a time, refreshing the summary after each."""
-    refresher = SummaryRefresher(
-        load_catalogue(read_product_info(spark, tables_dir)),
-        output_dir(spark, "refresh_product_summary"),
-        TABLE_BUCKETS,
-    )
+    """Load the reviews, then apply the change feed one delivery day at a time, refreshing the summary after each.
+
+    The feed is first stored by day, so each day reads only its own changes.
+    """
+    out = output_dir(spark, "refresh_product_summary")
+    refresher = SummaryRefresher(load_catalogue(read_product_info(spark, tables_dir)), out)
     summary = refresher.start(read_reviews(spark, tables_dir))
-    feed = read_review_deliveries(spark, tables_dir)
-    for day in delivery_days(feed):
-        summary = refresher.apply(feed.where(F.to_date("delivered_at") == F.lit(day)))
+    feed = read_review_deliveries(spark, tables_dir).withColumn("day", F.to_date("delivered_at"))
+    feed.write.mode("overwrite").partitionBy("day").parquet(f"{out}/feed")
+    by_day = read_parquet(spark, f"{out}/feed")
+    for (day,) in by_day.select("day").distinct().orderBy("day").collect():  # one small row per day
+        summary = refresher.apply(by_day.where(F.col("day") == F.lit(day)))
     return summary

@@ -14,10 +14,9 @@ started with any other trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.utils import AnalysisException
 
 from revlens.functions import parse_lenient_date
 from revlens.operators import changes as change_ops
@@ -69,25 +68,33 @@ def stream_dedupe_deliveries(
 
 
 def eligible_review_days(feed: DataFrame) -> DataFrame:
-    """Upserts whose submission time gives a date, as (product, submission day, review)."""
-    return (
-        feed.where(F.col("op") == "upsert")
-        .select("product_id", parse_lenient_date("submission_time").alias("submission_date"), "review_id")
-        .where(F.col("submission_date").isNotNull())
-    )
+    """Upserts whose submission time gives a date, with the day each was delivered."""
+    return feed.where(F.col("op") == "upsert").select(
+        "product_id",
+        parse_lenient_date("submission_time").alias("submission_date"),
+        "review_id",
+        F.to_date("delivered_at").alias("delivered_on"),
+    ).where(F.col("submission_date").isNotNull())
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def daily_counts(review_days: DataFrame, lateness_days: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
+    """New reviews per (product, submission day), ignoring late changes.
 
-
-def daily_counts(review_days: DataFrame) -> DataFrame:
-    """New reviews per (product, submission day): distinct review ids among counted changes."""
-    return review_days.groupBy("product_id", "submission_date").agg(
-        F.count_distinct("review_id").alias("new_reviews")
+    A change is late when its date is more than ``lateness_days`` days before the
+    newest date delivered on earlier days.
+    """
+    newest = review_days.groupBy("delivered_on").agg(F.max("submission_date").alias("newest"))
+    # One row per delivery day, so this window stays small.
+    earlier_days = Window.orderBy("delivered_on").rowsBetween(Window.unboundedPreceding, -1)
+    marks = newest.select("delivered_on", F.max("newest").over(earlier_days).alias("newest_before"))
+    on_time = F.col("newest_before").isNull() | (
+        F.col("submission_date") >= F.date_sub("newest_before", lateness_days)
+    )
+    return (
+        review_days.join(marks, "delivered_on")
+        .where(on_time)
+        .groupBy("product_id", "submission_date")
+        .agg(F.count_distinct("review_id").alias("new_reviews"))
     )
 
 
@@ -101,71 +108,31 @@ def stream_daily_review_counts(
 ) -> DataFrame:
     """Count new reviews per product and submission day from the feed, ignoring late changes.
 
-    A change is late when its date is more than ``lateness_days`` days before
-    the newest date among eligible changes of *earlier* micro-batches. Spark's
-    own watermark judges late rows against the watermark of the batch before
-    the previous one, which lags the rule by a batch, so the rule is applied
-    here in ``foreachBatch`` with a one-row high-water mark per batch.
-
-    Each batch stores its counted (product, day, review) rows and its newest
-    date under its batch id, overwriting on replay, so a restart after a
-    failure neither loses nor double-counts a change. The counts are an
-    aggregation over the stored rows and can be read at any time.
+    The stream appends the eligible changes to ``sink``, each exactly once across
+    restarts. Lateness is judged by the day of delivery when the counts are read, so
+    they don't depend on how the feed is cut into files and micro-batches, as they
+    would with a watermark.
     """
-    days_path = f"{sink}/review_days"
-    marks_path = f"{sink}/high_water"
-
-    def count_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        eligible = eligible_review_days(batch)
-        # Each batch stores the newest date seen up to and including itself, so
-        # a batch reads only the mark of the batch before it.
-        previous = _read_or_none(session, f"{marks_path}/batch_id={batch_id - 1}")
-        if previous is None and batch_id > 0:
-            earlier = _read_or_none(session, marks_path)
-            previous = None if earlier is None else earlier.where(F.col("batch_id") < batch_id)
-        kept = eligible
-        newest_before = F.lit(None).cast("date")
-        if previous is not None:
-            newest_before = previous.select(F.max("newest_date")).scalar()
-            kept = eligible.where(
-                newest_before.isNull()
-                | (F.col("submission_date") >= F.date_sub(newest_before, lateness_days))
-            )
-        kept.distinct().write.mode("overwrite").parquet(f"{days_path}/batch_id={batch_id}")
-        newest = eligible.agg(F.max("submission_date").alias("_d")).select(
-            F.greatest(F.col("_d"), newest_before).alias("newest_date")
-        )
-        newest.write.mode("overwrite").parquet(f"{marks_path}/batch_id={batch_id}")
-
-    feed = read_changes(spark, source, files_per_batch)
-    run_available(feed.writeStream.foreachBatch(count_batch).option("checkpointLocation", checkpoint))
-    stored = _read_or_none(spark, days_path)
-    if stored is None:
-        return spark.createDataFrame([], "product_id string, submission_date date, new_reviews bigint")
-    return daily_counts(stored)
+    review_days = eligible_review_days(read_changes(spark, source, files_per_batch))
+    run_available(
+        review_days.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink)
+    )
+    return daily_counts(spark.read.schema(review_days.schema).parquet(sink), lateness_days)
 
 
 def stream_review_deliveries(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    checkpoint: str,
-    files_per_batch: int = 1,
-    buckets: int = change_ops.DEFAULT_BUCKETS,
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Keep the stored review table at ``table`` current from the change feed.
 
     The table must exist (see :func:`revlens.operators.changes.init_review_table`).
-    Each micro-batch is merged with :func:`revlens.operators.changes.apply_changes`,
-    which keeps the newer version of a review whatever order changes arrive in
-    and is idempotent, so a micro-batch replayed after a failure leaves the
-    table as it was. Returns the reviews as they stand.
+    Applying a change twice changes nothing, so a micro-batch replayed after a
+    failure leaves the table right. Returns the reviews as they stand.
     """
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        change_ops.apply_changes(batch.sparkSession, table, batch, buckets)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        change_ops.apply_changes(table, batch)
 
     feed = read_changes(spark, source, files_per_batch)
-    run_available(feed.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint))
+    run_available(feed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint))
     return change_ops.current_reviews(spark, table)

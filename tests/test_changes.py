@@ -52,27 +52,27 @@ def state(df):
 
 def test_merge_rules(spark, tmp_dir):
     base, feed = frames(spark)
-    got = {r.review_id: r for r in changes.merge_deliveries(base, feed, os.path.join(tmp_dir, "t"), 4).collect()}
+    got = {r.review_id: r for r in changes.merge_deliveries(base, feed, os.path.join(tmp_dir, "t")).collect()}
     assert sorted(got) == [1, 3, 10]
     assert got[1].rating == "3" and got[10].rating == "1"
 
 
 def test_day_by_day_equals_all_at_once_and_reapply_is_noop(spark, tmp_dir):
     base, feed = frames(spark)
-    whole = state(changes.merge_deliveries(base, feed, os.path.join(tmp_dir, "whole"), 4))
+    whole = state(changes.merge_deliveries(base, feed, os.path.join(tmp_dir, "whole")))
     path = os.path.join(tmp_dir, "daily")
-    changes.init_review_table(base, path, 4)
+    changes.init_review_table(base, path)
     for day in (3, 1, 2):
-        changes.apply_changes(spark, path, feed.where(f"day(delivered_at) = {day}"), 4)
+        changes.apply_changes(path, feed.where(f"day(delivered_at) = {day}"))
     assert state(changes.current_reviews(spark, path)) == whole
-    changes.apply_changes(spark, path, feed, 4)
+    changes.apply_changes(path, feed)
     assert state(changes.current_reviews(spark, path)) == whole
 
 
 def test_refresh_matches_full_rebuild(spark, tmp_dir):
     base, feed = frames(spark)
     catalogue = load_catalogue(golden_products(spark))
-    refresher = SummaryRefresher(catalogue, tmp_dir, 4)
+    refresher = SummaryRefresher(catalogue, tmp_dir)
     refresher.start(base)
     for day in (1, 2, 3):
         got = refresher.apply(feed.where(f"day(delivered_at) = {day}"))
@@ -86,18 +86,31 @@ def test_refresh_matches_full_rebuild(spark, tmp_dir):
 def test_empty_batch_in_a_reused_folder_changes_nothing(spark, tmp_dir):
     base, feed = frames(spark)
     catalogue = load_catalogue(golden_products(spark))
-    earlier = SummaryRefresher(catalogue, tmp_dir, 4)
+    earlier = SummaryRefresher(catalogue, tmp_dir)
     earlier.start(base)
     earlier.apply(feed.where("day(delivered_at) = 1"))
-    refresher = SummaryRefresher(catalogue, tmp_dir, 4)
+    refresher = SummaryRefresher(catalogue, tmp_dir)
     before = sorted(refresher.start(base).collect())
     assert sorted(refresher.apply(feed.where("false")).collect()) == before
 
 
 def test_counters_law(spark):
     base, _ = frames(spark)
-    rows = changes.as_table_rows(changes.base_reviews(base), 4)
-    counters = rating_counters(rows)
+    counters = rating_counters(changes.base_reviews(base))
     catalogue = load_catalogue(golden_products(spark))
     summary = summary_from_counters(catalogue, counters)
     assert {r.product_id for r in summary.collect()} == {"sku1"}
+
+
+def test_history_keeps_every_version(spark, tmp_dir):
+    base, feed = frames(spark)
+    history = changes.review_history(base, feed)
+    found = sorted((r.review_id, r.change_id or 0, r.rating, r.valid_from and r.valid_from.day, r.valid_to and r.valid_to.day)
+                   for r in history.collect())
+    assert found == [
+        (1, 0, "5", None, 1), (1, 1, "3", 1, None), (2, 0, "4", None, 2), (3, 0, "oops", None, None),
+        (10, 2, "2", 1, 2), (10, 5, "1", 3, None), (10, 6, "5", 2, 3),
+    ]
+    current = history.where("is_current").select(*REVIEW_SCHEMA.fieldNames())
+    merged = changes.merge_deliveries(base, feed, os.path.join(tmp_dir, "t"))
+    assert sorted(map(repr, current.collect())) == sorted(map(repr, merged.collect()))

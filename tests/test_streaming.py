@@ -3,6 +3,8 @@
 import os
 import time
 
+import pytest
+
 from revlens.operators import changes
 from revlens.sources.tables import DELIVERY_SCHEMA, REVIEW_SCHEMA
 from revlens.streaming import deliveries as streams
@@ -57,12 +59,44 @@ def test_daily_counts_lateness(spark, tmp_dir):
     assert again.count() == 2
 
 
+def test_daily_counts_do_not_depend_on_files(spark, tmp_dir):
+    whole, split = (os.path.join(tmp_dir, x) for x in ("whole", "split"))
+    spark.createDataFrame(FEED, DELIVERY_SCHEMA).coalesce(1).write.parquet(whole)
+    spark.createDataFrame(FEED, DELIVERY_SCHEMA).repartition(5).write.parquet(split)
+    counts = [
+        sorted(streams.stream_daily_review_counts(spark, source, f"{source}-out", f"{source}-ck").collect())
+        for source in (whole, split)
+    ]
+    assert counts[0] == counts[1] != []
+
+
+def test_stopped_batch_is_replayed(spark, tmp_dir, monkeypatch):
+    base = spark.createDataFrame(BASE, REVIEW_SCHEMA)
+    feed = spark.createDataFrame(FEED, DELIVERY_SCHEMA)
+    expected = sorted(map(repr, changes.merge_deliveries(base, feed, os.path.join(tmp_dir, "b")).collect()))
+    src, table, ck = (os.path.join(tmp_dir, x) for x in ("src", "table", "ck"))
+    land(spark, FEED, src)
+    changes.init_review_table(base, table)
+    apply = changes.apply_changes
+
+    def stop_after_writing(path, batch):
+        apply(path, batch)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(changes, "apply_changes", stop_after_writing)
+    with pytest.raises(Exception, match="stopped"):
+        streams.stream_review_deliveries(spark, src, table, ck)
+    monkeypatch.setattr(changes, "apply_changes", apply)
+    got = streams.stream_review_deliveries(spark, src, table, ck)
+    assert sorted(map(repr, got.collect())) == expected
+
+
 def test_stream_merge_equals_batch_merge(spark, tmp_dir):
     base = spark.createDataFrame(BASE, REVIEW_SCHEMA)
     feed = spark.createDataFrame(FEED, DELIVERY_SCHEMA)
-    expected = sorted(tuple(r) for r in changes.merge_deliveries(base, feed, os.path.join(tmp_dir, "b"), 4).collect())
+    expected = sorted(tuple(r) for r in changes.merge_deliveries(base, feed, os.path.join(tmp_dir, "b")).collect())
     src, table, ck = (os.path.join(tmp_dir, x) for x in ("src", "table", "ck"))
     land(spark, FEED, src)
-    changes.init_review_table(base, table, 4)
-    got = streams.stream_review_deliveries(spark, src, table, ck, files_per_batch=1, buckets=4)
+    changes.init_review_table(base, table)
+    got = streams.stream_review_deliveries(spark, src, table, ck)
     assert sorted(tuple(r) for r in got.collect()) == expected
