@@ -95,6 +95,6 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | c.rlike(BLANK_PATTERN)
 
 
-def fill_blank(c: Column | str, value: str = NOT_AVAILABLE) -> Column:
+def fill_blank(c: Column | str, value: str | None = NOT_AVAILABLE) -> Column:
     """Replace null, empty or white-space-only text with ``value``."""
     return F.when(is_blank(c), F.lit(value)).otherwise(_col(c))

@@ -115,7 +115,7 @@ def add_review_length(df: DataFrame, column: str = "review_text") -> DataFrame:
     return _insert_after(df, anchor, {"review_length": F.length(column)})
 
 
-def fill_missing_text(df: DataFrame, column: str = "review_text", value: str = NOT_AVAILABLE) -> DataFrame:
+def fill_missing_text(df: DataFrame, column: str = "review_text", value: str | None = NOT_AVAILABLE) -> DataFrame:
     """Replace null, empty or white-space-only text with ``value``."""
     return df.withColumn(column, fill_blank(column, value))
 
@@ -143,12 +143,7 @@ def strict_submission_dates(raw: DataFrame) -> DataFrame:
     )
 
 
-def coerce_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast columns leniently: a value that does not convert becomes null."""
-    return df.withColumns({name: F.col(name).try_cast(t) for name, t in types.items()})
-
-
-def clean_reviews(raw: DataFrame) -> DataFrame:
+def clean_reviews(raw: DataFrame, blank_text: str | None = NOT_AVAILABLE) -> DataFrame:
     """Run the whole review cleaning stage.
 
     1. drop rows null in every column, before any fill makes them look real;
@@ -156,7 +151,7 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
        rows, repeats included;
     3. drop exact repeats;
     4. flag missing text and measure its length while the text is still raw;
-    5. fill blank text, standardize brand names and parse dates.
+    5. replace blank text with ``blank_text``, standardize brand names and parse dates.
     """
     # An empty row has no rating, so the mean over all raw rows equals the mean
     # over non-empty ones; computing it from the raw table reads one column.
@@ -166,7 +161,7 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
         rated.transform(dedupe_reviews)
         .transform(flag_missing_text)
         .transform(add_review_length)
-        .transform(fill_missing_text)
+        .transform(fill_missing_text, value=blank_text)
         .transform(standardize_brand)
         .transform(parse_submission_date)
     )

@@ -29,19 +29,19 @@ def _tidy(column: str):
     return F.when(text != "", text)
 
 
-def reviewer_product_affinity(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per reviewer and primary category: their reviews there, and the share of all their matched reviews.
-
-    Categories that differ only in case or edge spaces are one; a product listed
-    under several takes the least.
-    """
+def product_categories(catalogue: DataFrame) -> DataFrame:
+    """Each product's primary category, where case and edge spaces don't count; the least if it has several."""
     category = standardize_words(_tidy("primary_category"))
-    categories = catalogue.groupBy("product_id").agg(F.min(category).alias("primary_category"))
+    return catalogue.groupBy("product_id").agg(F.min(category).alias("primary_category"))
+
+
+def reviewer_product_affinity(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per reviewer and primary category: their reviews there, and the share of all their matched reviews."""
     return (
         reviews.where(F.col("author_id").isNotNull())
         .groupBy("author_id", "product_id")
         .agg(F.count("*").alias("n"))
-        .join(categories, "product_id")
+        .join(product_categories(catalogue), "product_id")
         .groupBy("author_id", "primary_category")
         .agg(F.sum("n").alias("reviews"))
         .withColumn("share", F.col("reviews") / F.sum("reviews").over(Window.partitionBy("author_id")))
@@ -108,3 +108,63 @@ def clean_catalogue(catalogue: DataFrame, brands: DataFrame) -> DataFrame:
         .withColumn("brand_name", F.coalesce("_listed_name", "brand_name"))
         .select(*catalogue.columns, "conflicting")
     )
+
+
+def complaint_words_by_category(
+    catalogue: DataFrame, reviews: DataFrame, n: int = 20, low_rating: float = 2.0
+) -> DataFrame:
+    """The ``n`` words per primary category that low-rated reviews use more often than others do.
+
+    A word's score is the share of low reviews that contain it, less its share of the
+    others. ``reviews`` are clean ones; those with null text are left out.
+    """
+    is_low = F.col("rating") <= low_rating
+    words = F.transform(F.regexp_extract_all("review_text", F.lit(r"\p{L}+"), 0), F.lower)
+    # The empty word stands in every review, so its counts are the category's totals.
+    rows = (
+        reviews.where(F.col("review_text").isNotNull())
+        .select("product_id", is_low.alias("low"), F.array_union(F.array(F.lit("")), words).alias("words"))
+        .join(product_categories(catalogue), "product_id")
+    )
+    counts = rows.select("primary_category", "low", F.explode("words").alias("word")).groupBy(
+        "primary_category", "word"
+    ).agg(F.count_if("low").alias("low_reviews"), F.count_if(~F.col("low")).alias("other_reviews"))
+    totals = counts.where(F.col("word") == "").select(
+        F.col("primary_category").alias("_category"),
+        F.col("low_reviews").alias("_low"),
+        F.col("other_reviews").alias("_other"),
+    )
+    share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    score = F.round(share("low_reviews", "_low") - share("other_reviews", "_other"), 6)
+    best = Window.partitionBy("primary_category").orderBy(F.desc("score"), "word")
+    return (
+        counts.where(F.col("word") != "")
+        .join(totals, F.col("primary_category").eqNullSafe(F.col("_category")))
+        .withColumn("score", score)
+        .where(F.col("score") > 0)
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= n)
+        .select("primary_category", "rank", "word", "low_reviews", "other_reviews", "score")
+    )
+
+
+def ingredient_ratings(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per ingredient: the reviewed products that contain it, their reviews and mean rating.
+
+    Ingredients are separated by a comma and white space, or begin with a hyphen as in
+    a bulleted list, so the commas and hyphens inside chemical names split nothing.
+    """
+    full_list = F.regexp_replace(strip_ws("ingredients"), r"\.\z", "")
+    names = F.transform(F.split(full_list, r",(?=\s)|(?<!\S)-"), lambda name: F.lower(strip_ws(name)))
+    products = catalogue.groupBy("product_id").agg(F.min("ingredients").alias("ingredients"))
+    return (
+        products.join(review_stats(reviews), "product_id")
+        .select(F.explode(F.array_distinct(names)).alias("ingredient"), "n_reviews", "n_rated", "rating_sum")
+        .where(F.col("ingredient") != "")
+        .groupBy("ingredient")
+        .agg(
+            F.count("*").alias("products"),
+            F.sum("n_reviews").alias("reviews"),
+            F.try_divide(F.sum("rating_sum"), F.sum("n_rated")).alias("avg_rating"),
+        )
+    )

@@ -14,11 +14,14 @@ Ties are always broken, so every result is deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revlens.operators.joins import catalogue_ids, product_attributes
 from revlens.operators.metrics import catalogue_rows_with_stats
+from revlens.sources.storage import checkpointed
 
 
 def _mean(total: Column, count: Column) -> Column:
@@ -50,16 +53,52 @@ def best_product_per_category(ratings: DataFrame) -> DataFrame:
     return ratings.withColumn("rank", F.row_number().over(w)).where(F.col("rank") == 1)
 
 
+def _ranked_by_value(ratings: DataFrame, rank: Callable[[WindowSpec], Column]) -> DataFrame:
+    """Give every row the rank of its rating within its category.
+
+    Ranks are worked out on the distinct ratings of a category, not its products. The
+    ratings are stored first, as a mean computed twice may differ in its last digit.
+    """
+    ratings = checkpointed(ratings)
+    rating = F.round("avg_rating", 6)
+    values = ratings.groupBy(F.col("primary_category").alias("_category"), rating.alias("_rating")).agg(
+        F.count("*").alias("_rows")
+    )
+    best_first = Window.partitionBy("_category").orderBy(F.col("_rating").desc_nulls_last())
+    values = values.select("_category", "_rating", rank(best_first).cast("int").alias("rank"))
+    same = F.col("primary_category").eqNullSafe(F.col("_category")) & rating.eqNullSafe(F.col("_rating"))
+    return ratings.join(values, same).select(*ratings.columns, "rank")
+
+
 def rank_in_category(ratings: DataFrame) -> DataFrame:
     """Rank rows within their primary category; equal ratings share a rank and leave gaps."""
-    w = Window.partitionBy("primary_category").orderBy(_rating_desc())
-    return ratings.withColumn("rank", F.rank().over(w))
+    return _ranked_by_value(ratings, lambda best_first: F.sum("_rows").over(best_first) - F.col("_rows") + 1)
 
 
 def dense_rank_in_category(ratings: DataFrame) -> DataFrame:
     """Rank rows within their primary category; equal ratings share a rank, no gaps."""
-    w = Window.partitionBy("primary_category").orderBy(_rating_desc())
-    return ratings.withColumn("rank", F.dense_rank().over(w))
+    return _ranked_by_value(ratings, lambda best_first: F.row_number().over(best_first))
+
+
+def numbered(rows: DataFrame, group: str, order: list[Column]) -> DataFrame:
+    """Add ``rank``: each row's position in its group, from 1. ``order`` must leave no ties.
+
+    Rows are sorted across all partitions and numbered within each, then every
+    partition adds the group's rows in the partitions before it, so a large group is
+    never sorted by one task.
+    """
+    placed = rows.repartitionByRange(F.col(group), *order).withColumn("_part", F.spark_partition_id())
+    placed = checkpointed(placed)
+    parts = placed.groupBy(F.col(group).alias("_group"), F.col("_part").alias("_of")).agg(F.count("*").alias("_rows"))
+    so_far = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_of"))
+    parts = parts.select("_group", "_of", (so_far - F.col("_rows")).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order))
+    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_of"))
+    return (
+        placed.withColumn("_row", within)
+        .join(parts, same)
+        .select(*rows.columns, (F.col("_before") + F.col("_row")).cast("int").alias("rank"))
+    )
 
 
 def position_in_category(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -68,10 +107,8 @@ def position_in_category(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
     groups = rows.groupBy("product_name", "primary_category").agg(
         _mean(F.sum("rating_sum"), F.sum("n_rated")).alias("avg_rating")
     )
-    w = Window.partitionBy("primary_category").orderBy(_rating_desc(), F.col("product_name").asc_nulls_last())
-    return groups.select(
-        F.row_number().over(w).alias("rank"), "product_name", "primary_category", "avg_rating"
-    )
+    order = [_rating_desc(), F.col("product_name").asc_nulls_last()]
+    return numbered(groups, "primary_category", order).select("rank", "product_name", "primary_category", "avg_rating")
 
 
 def top_products_per_brand(catalogue: DataFrame, reviews: DataFrame, n: int = 3) -> DataFrame:
@@ -132,9 +169,10 @@ def _history(catalogue: DataFrame, reviews: DataFrame, review_cols: list[str]) -
 # large share of all reviews is spread over many tasks. A block is one product,
 # one day and one range of review ids (ids within a day are in review order, so
 # ranges keep the order):
-#   1. aggregate each block (count, rated count, rating sum, last rating);
-#   2. a window over the block table, which is far smaller than the reviews,
-#      gives each block the totals of the blocks before it;
+#   1. aggregate each block (count, rated count, rating sum, last rating), and
+#      the blocks of each day;
+#   2. one window over a product's days and one over the blocks of a day give
+#      each block the totals of all blocks before it;
 #   3. rows are numbered only within their block and the block offsets added.
 # Undated reviews come first in their product.
 
@@ -160,24 +198,40 @@ def _block_join(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     return rows.join(b, cond, "inner").drop("_bp", "_bd", "_br")
 
 
+def _earlier(rows: DataFrame, group: list[str], order: str, prefix: str) -> DataFrame:
+    """Add the totals of the rows before each one in its group, and the rating just before it."""
+    w = Window.partitionBy(*group).orderBy(F.col(order).asc_nulls_first())
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {
+            **{f"{prefix}{c}": F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("_n", "_rated", "_sum")},
+            f"{prefix}_last": F.lag("_last_rating").over(w),
+            f"{prefix}_first": F.row_number().over(w) == 1,
+        }
+    )
+
+
 def history_blocks(rows: DataFrame) -> DataFrame:
-    """Per block: its size and rating totals, and the totals of all earlier blocks of its product."""
+    """Per block: the totals of all earlier blocks of its product, and the rating before it."""
     blocks = rows.groupBy(*_BLOCK).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count("rating").alias("_rated"),
         F.sum("rating").alias("_sum"),
         F.max_by("rating", "review_id").alias("_last_rating"),
     )
-    order = Window.partitionBy("product_id").orderBy(
-        F.col("submission_time").asc_nulls_first(), F.col("_id_range").asc_nulls_first()
+    days = blocks.groupBy(F.col("product_id").alias("_product"), F.col("submission_time").alias("_day")).agg(
+        *[F.sum(c).alias(c) for c in ("_n", "_rated", "_sum")],
+        F.max_by("_last_rating", "_id_range").alias("_last_rating"),
     )
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    return blocks.select(
+    days = _earlier(days, ["_product"], "_day", "_days").drop("_n", "_rated", "_sum", "_last_rating")
+    blocks = _earlier(blocks, ["product_id", "submission_time"], "_id_range", "_day")
+    same_day = (F.col("product_id") == F.col("_product")) & F.col("submission_time").eqNullSafe(F.col("_day"))
+    return blocks.join(days, same_day).select(
         *_BLOCK,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
-        F.coalesce(F.sum("_rated").over(before), F.lit(0)).alias("_rated_before"),
-        F.coalesce(F.sum("_sum").over(before), F.lit(0.0)).alias("_sum_before"),
-        F.lag("_last_rating", 1).over(order).alias("_prev_block_rating"),
+        (F.col("_days_n") + F.col("_day_n")).alias("_n_before"),
+        (F.col("_days_rated") + F.col("_day_rated")).alias("_rated_before"),
+        (F.col("_days_sum") + F.col("_day_sum")).alias("_sum_before"),
+        F.when(F.col("_day_first"), F.col("_days_last")).otherwise(F.col("_day_last")).alias("_prev_block_rating"),
     )
 
 

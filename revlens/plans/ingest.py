@@ -1,13 +1,24 @@
-"""Ingest the raw CSV review export files into a typed Parquet table."""
+"""Load CSV exports: the catalogue, the full review export, and raw review files with malformed records."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from revlens.operators.cleaning import load_catalogue
 from revlens.sources.review_files import parse_review_files, quarantined_records, review_records
-from revlens.sources.storage import output_dir, read_parquet, write_parquet
-from revlens.sources.tables import read_review_csv_lines
+from revlens.sources.storage import output_dir, read_csv_lossless, read_parquet, write_parquet
+from revlens.sources.tables import PRODUCT_SCHEMA, REVIEW_SCHEMA, read_review_csv_lines
+
+
+def read_products_csv(spark: SparkSession, path: str, records: int | None = None) -> DataFrame:
+    """The catalogue from its CSV export files, typed; checks the header and, if given, the number of ``records``."""
+    return load_catalogue(read_csv_lossless(spark, path, PRODUCT_SCHEMA, records))
+
+
+def read_reviews_csv(spark: SparkSession, path: str, records: int | None = None) -> DataFrame:
+    """The raw reviews from their CSV export files; checks the header and, if given, the number of ``records``."""
+    return read_csv_lossless(spark, path, REVIEW_SCHEMA, records)
 
 
 def ingest_files(lines: DataFrame, records_path: str, quarantine_path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import approx, cleaning, joins, layout, merchandising, metrics, models, profiling, selection, windows
+from revlens.operators import approx, cleaning, joins, layout, merchandising, metrics, models, profiling, recommendations, selection, windows
 from revlens.plans.inputs import brands, catalogue, raw_reviews, reviews
 from revlens.sources.tables import read_product_info
 
@@ -374,9 +374,25 @@ def brand_and_category_reports(spark: SparkSession, tables_dir: str) -> DataFram
     return merchandising.brand_and_category_reports(catalogue(spark, tables_dir), reviews(spark, tables_dir))
 
 
+def complaint_words_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that set low-rated reviews apart in each primary category."""
+    with_text = cleaning.clean_reviews(raw_reviews(spark, tables_dir), blank_text=None)
+    return merchandising.complaint_words_by_category(catalogue(spark, tables_dir), with_text)
+
+
+def ingredient_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many reviewed products contain each ingredient, and how they are rated."""
+    return merchandising.ingredient_ratings(catalogue(spark, tables_dir), reviews(spark, tables_dir))
+
+
 # Models.
 
 
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each returning reviewer that they have not reviewed."""
+    return recommendations.recommend_products(reviews(spark, tables_dir))
+
+
 def rating_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted latest rating of each active reviewer from their other ratings."""
     return models.rating_prediction(raw_reviews(spark, tables_dir))

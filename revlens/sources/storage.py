@@ -44,6 +44,7 @@ LOSSLESS_CSV_READ = {
     "emptyValue": EMPTY_MARKER,
     "dateFormat": "yyyy-MM-dd",
     "mode": "FAILFAST",
+    "enforceSchema": "false",
     "encoding": "UTF-8",
 }
 
@@ -77,10 +78,12 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/revlens/{app}/{job}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable, keeping any folder the cluster set."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/revlens-checkpoints")
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the checkpoint folder, keeping any folder the cluster set."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_dir(df.sparkSession)}/revlens-checkpoints")
+    return df.checkpoint()
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -107,28 +110,6 @@ def write_partitioned(df: DataFrame, path: str, by: str = "product_name") -> Non
     df.repartition(by).write.mode("overwrite").partitionBy(by).parquet(path)
 
 
-def read_products_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, **options: str
-) -> DataFrame:
-    """Load a catalogue CSV export with a header row.
-
-    With no schema the types are inferred, which costs an extra pass; give the
-    schema for large files.
-    """
-    opts = {"header": "true", "escape": '"', "multiLine": "true"}
-    opts.update(options)
-    reader = spark.read.options(**opts)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
-
-
-def read_reviews_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, **options: str
-) -> DataFrame:
-    """Load a review CSV export whose free text may hold quotes and line breaks."""
-    return read_products_csv(spark, path, schema, **options)
-
-
 def append_csv(df: DataFrame, path: str) -> str:
     """Append ``df`` to the CSV folder ``path`` and return the folder this run added.
 
@@ -143,9 +124,16 @@ def append_csv(df: DataFrame, path: str) -> str:
     return target
 
 
-def read_csv_lossless(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by :func:`append_csv` back with the schema it was written with."""
+def read_csv_lossless(spark: SparkSession, path: str, schema: T.StructType, records: int | None = None) -> DataFrame:
+    """Read CSV files, such as :func:`append_csv` writes, with the schema they were written with.
+
+    Null and empty text stay apart, and quoted text may span lines. A header that
+    doesn't name the schema's columns fails the read. If the number of ``records`` is
+    known, any other count raises an error.
+    """
     df = spark.read.options(**LOSSLESS_CSV_READ).schema(schema).csv(path)
+    if records is not None and (found := df.count()) != records:
+        raise ValueError(f"{path} holds {found} records instead of {records}")
     restored = {
         f.name: F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name))
         for f in schema.fields

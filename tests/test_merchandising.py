@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.operators import merchandising, metrics
+from revlens.operators import merchandising, metrics, models, recommendations, windows
 from revlens.operators.cleaning import clean_reviews, load_catalogue
 from revlens.plans import inputs
 from revlens.sources.review_files import split_records
@@ -64,6 +64,44 @@ def test_catalogue_is_merged_and_tidied(spark, golden):
     assert (found["sku6"].brand_id, found["sku6"].brand_name, found["sku6"].conflicting) == (7, "cirrus", False)
 
 
+def test_complaint_words(spark, golden):
+    # Made-up reviews: "sticky" stands in both low ones and in one of two others.
+    texts = [(1.0, "Sticky STICKY mess"), (2.0, "so sticky"), (5.0, "sticky, lovely"), (4.0, "lovely"), (1.0, None)]
+    reviews = spark.createDataFrame([("sku1", *t) for t in texts], "product_id string, rating double, review_text string")
+    found = merchandising.complaint_words_by_category(golden[0], reviews, n=2).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [("Skincare", 1, "mess", 1, 0, 0.5), ("Skincare", 2, "so", 1, 0, 0.5)]
+    found = merchandising.complaint_words_by_category(golden[0], reviews).collect()
+    assert {r.word: (r.low_reviews, r.other_reviews) for r in found} == {"mess": (1, 0), "so": (1, 0), "sticky": (2, 1)}
+
+
+def test_ingredients(golden):
+    catalogue, reviews = golden
+    lists = {"sku1": " -Water, 1,2-Hexanediol, WATER -Beta-Glucan. ", "sku2": "water,  , Mica", "sku5": "Musk"}
+    chosen = F.create_map(*[F.lit(x) for pair in lists.items() for x in pair])[F.col("product_id")]
+    found = merchandising.ingredient_ratings(catalogue.withColumn("ingredients", chosen), reviews).collect()
+    assert {r.ingredient: (r.products, r.reviews) for r in found} == {
+        "water": (2, 5), "1,2-hexanediol": (1, 3), "beta-glucan": (1, 3), "mica": (1, 2),
+    }
+
+
+def test_recommendations_beat_or_match_popularity(spark, tables_root):
+    reviews = inputs.reviews(spark, f"{tables_root}/sf0.01").persist()
+    found = recommendations.recommend_products(reviews).persist()
+    picks = windows.latest_review_per_author_product(reviews)
+    train, held_out = (df.select("author_id", "product_id").toPandas() for df in models.split_latest(picks))
+    popular = train.groupby("product_id").size().reset_index(name="n").sort_values(["n", "product_id"], ascending=[False, True])
+    had = train.groupby("author_id").product_id.agg(set)
+    baseline = 0
+    for author, product in held_out.itertuples(index=False):
+        new = (p for p in popular.product_id if p not in had[author])
+        baseline += product in [p for p, _ in zip(new, range(10))]
+    rows = found.toPandas()
+    assert len(rows) == 10 * len(held_out) and not rows.duplicated(["author_id", "product_id"]).any()
+    assert not any(r.product_id in had[r.author_id] for r in rows.itertuples())
+    hits = len(rows.merge(held_out, on=["author_id", "product_id"]))
+    assert hits >= 0.9 * baseline, (hits, baseline)
+
+
 def test_long_fields_stay_whole():
     text = "word \n" * 50_000
     lines = f'1,"{text}",x\n2,b,c'.split("\n")

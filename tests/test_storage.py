@@ -2,12 +2,17 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from revlens.plans.ingest import read_reviews_csv
 from revlens.sources.storage import append_csv, read_csv_lossless, read_parquet, write_parquet, write_partitioned
+from revlens.sources.tables import REVIEW_SCHEMA
+
+from fixtures import golden_reviews
 
 # Made-up text values with every character class the CSV options must preserve.
-TRICKY = [" a ", "", None, 'say "hi", then\nleave', "tab\there", "\\N", "ünïcødé 😍", '"', ","]
+TRICKY = [" a ", "", "one\r\ntwo\rthree", "x" * 200_000, None, 'say "hi", then\nleave', "tab\there", "\\N", "ünïcødé 😍", '"', ","]
 
 
 def test_csv_round_trip_is_lossless(spark, tmp_dir):
@@ -46,14 +51,19 @@ def test_partition_values_survive(spark, tmp_dir):
 
 
 def test_review_csv_reader_keeps_quoted_text(spark, tmp_dir):
-    from revlens.sources.storage import read_reviews_csv
-    from revlens.sources.tables import REVIEW_SCHEMA
-
     # Made-up export: quoted text with a line break and doubled quotes.
     path = os.path.join(tmp_dir, "reviews.csv")
     header = ",".join(REVIEW_SCHEMA.fieldNames())
     row = '7,a1,5,1.0,,0,0,0,2023-01-01,Nice,"said ""wow"",\nthen left",,,,,P1,Name,Acme,9.5'
     with open(path, "w", encoding="utf-8") as f:
         f.write(header + "\n" + row + "\n")
-    got = read_reviews_csv(spark, path, REVIEW_SCHEMA).collect()
+    got = read_reviews_csv(spark, path, records=1).collect()
     assert len(got) == 1 and got[0].review_text == 'said "wow",\nthen left' and got[0].price_usd == 9.5
+    with pytest.raises(ValueError, match="1 records instead of 2"):
+        read_reviews_csv(spark, path, records=2)
+
+
+def test_csv_with_another_header_is_refused(spark, tmp_dir):
+    added = append_csv(golden_reviews(spark).withColumnRenamed("rating", "stars"), os.path.join(tmp_dir, "out"))
+    with pytest.raises(Exception, match="(?i)header"):
+        read_reviews_csv(spark, added).collect()
