@@ -2,8 +2,8 @@
 
 Every run of ``min_lines`` consecutive lines is filed under the smallest of its
 line hashes, as in winnowing: equal runs always have equal fingerprints, so only
-places that share a fingerprint need comparing. A line of ``long_words`` words or
-more is a passage in itself and makes a run alone, whatever stands around it. Around each shared fingerprint
+places that share a fingerprint need comparing. A line of ``few_words`` words or
+more makes a run alone, whatever stands around it. Around each shared fingerprint
 the runs are matched line by line with their first place in the corpus, and the
 overlapping matches on both sides of it join into the longest repeated stretch.
 Later stretches are deleted; the first place keeps its lines.
@@ -23,19 +23,19 @@ from pyspark.sql import functions as F
 from revlens.llm.store import stored
 
 MIN_LINES = 2
-LONG_WORDS = 50
+FEW_WORDS = 3
 A_WORD = r"[^\x20\x09-\x0D]"
 
 
-def line_runs(docs: DataFrame, min_lines: int, long_words: int) -> DataFrame:
-    """Each run of ``min_lines`` lines or one long line: its place, its fingerprint and a hash of all its lines."""
+def line_runs(docs: DataFrame, min_lines: int, few_words: int) -> DataFrame:
+    """Each run of lines, or one line of ``few_words`` words: its place, its fingerprint and a hash of all its lines."""
     lines = F.split("text", "\n", -1)
-    many_words = rf"^(?:[\x20\x09-\x0D]*+{A_WORD}++){{{long_words}}}"  # anchored, so that a line is read once
+    enough = rf"^(?:[\x20\x09-\x0D]*+{A_WORD}++){{{few_words}}}"  # anchored, so that a line is read once
     numbered = F.transform(
         lines,
         lambda x, i: F.when(
             x.rlike(A_WORD),
-            F.struct(i.alias("line"), F.xxhash64(x).alias("hash"), x.rlike(many_words).alias("long")),
+            F.struct(i.alias("line"), F.xxhash64(x).alias("hash"), x.rlike(enough).alias("alone")),
         ),
     )
     solid = F.filter(numbered, lambda x: x.isNotNull())
@@ -53,14 +53,14 @@ def line_runs(docs: DataFrame, min_lines: int, long_words: int) -> DataFrame:
 
     starts = F.sequence(F.lit(0), F.size("solid") - 1)
     several = F.filter(starts, lambda i: i + min_lines <= F.size("solid"))
-    alone = F.filter(starts, lambda i: F.get("solid", i)["long"])
+    alone = F.filter(starts, lambda i: F.get("solid", i)["alone"])
     runs = F.concat(F.transform(several, lambda i: run(i, min_lines)), F.transform(alone, lambda i: run(i, 1)))
     return docs.select("doc_id", solid.alias("solid")).where(F.size("solid") > 0).select("doc_id", F.inline(runs))
 
 
-def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_words: int = LONG_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, few_words: int = FEW_WORDS) -> DataFrame:
     """``doc_id`` and ``repeated``, the line numbers (from 0) that stand in a run found earlier."""
-    runs = stored(line_runs(docs, min_lines, long_words), "line-runs")
+    runs = stored(line_runs(docs, min_lines, few_words), "line-runs")
     place = F.struct("doc_id", "place")
     shared = runs.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b")
     near = runs.join(shared.select("fingerprint"), "fingerprint", "left_semi")
@@ -73,9 +73,9 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_words: int
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_words: int = LONG_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, few_words: int = FEW_WORDS) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``; all rows and columns stay."""
-    found = repeated_lines(docs, min_lines, long_words)
+    found = repeated_lines(docs, min_lines, few_words)
     repeated = found["repeated"]
     lines = F.split(docs["text"], "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), repeated)

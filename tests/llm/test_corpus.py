@@ -69,13 +69,15 @@ def test_repeated_lines(spark):
     assert kept == {0: texts[0], 1: "x\ny", 2: "", 3: "b", 4: None, 5: "", 6: "q\nr", 7: "c\nd\r"}
 
 
-def test_a_long_line_is_a_passage_in_itself(spark):
+def test_a_line_of_a_few_words_repeats_by_itself(spark):
     long, short = " ".join(prose(1, 50)), " ".join(prose(2, 49))
     texts = [f"a\n{long}\nb\n{short}\nc", f"d\n {long}\ne", f"f\n{long}\ng\n{short}\nh", long, short]
+    texts += ["i\nall rights reserved\ntwo words\nj", "k\nall rights reserved\nl\ntwo words\nm"]
     docs = table(spark, texts).withColumn("repeated", F.lit("a column of its own"))
     kept = lines.drop_repeated_lines(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id: r.text for r in kept.collect()} == {**dict(enumerate(texts)), 2: f"f\ng\n{short}\nh", 3: ""}
+    changed = {2: "f\ng\nh", 3: "", 4: "", 6: "k\nl\ntwo words\nm"}
+    assert {r.doc_id: r.text for r in kept.collect()} == {**dict(enumerate(texts)), **changed}
 
 
 def test_components_of_a_long_chain(spark):
