@@ -76,10 +76,28 @@ def test_a_line_of_a_few_words_repeats_by_itself(spark):
     docs = table(spark, texts).withColumn("repeated", F.lit("a column of its own"))
     kept = lines.drop_repeated_lines(docs)
     assert kept.columns == docs.columns
-    changed = {2: "f\ng\nh", 3: "", 4: "", 6: "k\nl\ntwo words\nm"}
+    changed = {1: "d\ne", 2: "f\ng\nh", 3: "", 4: "", 6: "k\nl\ntwo words\nm"}
     assert {r.doc_id: r.text for r in kept.collect()} == {**dict(enumerate(texts)), **changed}
 
 
+def test_repeats_go_on_into_partly_equal_lines(spark):
+    a, b, c, d = (" ".join(prose(i, 30)) for i in range(4))
+    long = " ".join(prose(5, 60))
+    texts = [
+        f"own start {a}\n{b}\n{c} own end",
+        f"other {a}\n{b}\n\n{c}  another\tend\r",  # the lines around b differ at their far ends only
+        f"{a} x\n{b}\ny {c}",  # they differ next to b
+        f"{d}\n{b}\none two THREE",
+        f"e\n{b}\none two four",  # two equal words are too few
+        f"{long} f",
+        f"g\n{long} h\ni {long}",
+        f"own start {a}\n{b}\n{c}",  # equal but for the end of a line
+    ]
+    kept = {r.doc_id: r.text for r in lines.drop_repeated_lines(table(spark, texts)).collect()}
+    changed = {1: "other\n\nanother\tend\r", 2: f"{a} x\ny {c}", 3: f"{d}\none two THREE", 4: "e\none two four"}
+    assert kept == {**dict(enumerate(texts)), **changed, 6: f"g\nh\ni {long}", 7: ""}
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 102), (101, 102), (7, 7)]
     found = dict(components(spark.createDataFrame(chain, "a bigint, b bigint")).collect())
