@@ -1,10 +1,12 @@
 """Quality rules whose thresholds follow the data.
 
 What is normal differs by language and source, so each (``lang``, ``source``) group
-gets its own limits from quantile sketches of its texts. Sketches merge: a group with
-fewer than ``min_texts`` texts takes the limits of its language, and a small language
+gets its own limits from quantile sketches of its texts that pass the base rules, so
+that a source full of junk doesn't make junk normal. Sketches merge: a group with
+fewer than ``min_texts`` such texts takes the limits of its language, and a small language
 those of the whole corpus. A limit lies ``REACH`` times the middle half's spread (at
-least ``LEAST_SPREAD``) beyond the quartiles, far enough that ordinary texts stay.
+least ``LEAST_SPREAD``) beyond the quartiles, far enough that ordinary texts stay. Shares
+of symbols and repeats have only an upper limit: a text can't have too few of them.
 
 Null languages and sources form groups of their own. Null, empty and blank texts have
 no words and fail the base rules.
@@ -28,7 +30,9 @@ REPEAT_WINDOW = 5
 MIN_TEXTS = 200
 REACH = 4.0
 #: The traits that get limits, with the least spread assumed for each.
-LEAST_SPREAD = {"word_length": 0.5, "symbol_share": 0.01, "repeated_line_share": 0.1, "repeated_word_share": 0.05}
+LEAST_SPREAD = {"word_length": 0.5, "symbol_share": 0.01, "repeated_line_share": 0.04, "repeated_word_share": 0.03}
+#: Traits that can also be too small.
+TWO_SIDED = {"word_length"}
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -101,10 +105,15 @@ def _traits() -> dict[str, Column]:
     }
 
 
+def _base_failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+
+
 def trait_limits(counts: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """For each ``lang`` and ``source``, the least and most allowed of each trait."""
     sketches = counts.groupBy("lang", "source").agg(
-        F.count("*").alias("texts"), *(F.kll_sketch_agg_double(x).alias(c) for c, x in _traits().items())
+        F.count_if(~_base_failed()).alias("texts"),
+        *(F.kll_sketch_agg_double(F.when(~_base_failed(), x)).alias(c) for c, x in _traits().items()),
     )
 
     def merged(*by: str) -> DataFrame:
@@ -121,7 +130,8 @@ def trait_limits(counts: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
         quartile = lambda q: F.kll_sketch_get_quantile_double(F.col(f"best.{trait}"), F.lit(q))
         known = F.kll_sketch_get_n_double(F.col(f"best.{trait}")) > 0
         spread = F.greatest(quartile(0.75) - quartile(0.25), F.lit(LEAST_SPREAD[trait])) * REACH
-        return F.when(known, F.struct((quartile(0.25) - spread).alias("least"), (quartile(0.75) + spread).alias("most")))
+        least = quartile(0.25) - spread if trait in TWO_SIDED else F.lit(0.0)
+        return F.when(known, F.struct(least.alias("least"), (quartile(0.75) + spread).alias("most")))
 
     return (
         sketches.select("lang", "source", F.struct("texts", *LEAST_SPREAD).alias("own"))
@@ -136,11 +146,10 @@ def judge_texts(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """Every row's counts, whether it fails the base rules, and whether it is kept."""
     counts = stored(text_counts(docs), "text-counts")
     limits = trait_limits(counts, min_texts).withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     usual = F.lit(True)
     for name, trait in _traits().items():
         usual &= F.coalesce(trait.between(F.col(f"{name}_limits.least"), F.col(f"{name}_limits.most")), F.lit(True))
     same_group = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     return counts.join(limits, same_group).select(
-        "doc_id", *COUNTS, failed.alias("base_failed"), (~failed & usual).alias("kept")
+        "doc_id", *COUNTS, _base_failed().alias("base_failed"), (~_base_failed() & usual).alias("kept")
     )

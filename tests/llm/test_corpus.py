@@ -180,6 +180,19 @@ def test_quality_counts_and_limits(spark):
     assert not symbols.base_failed and not symbols.kept
 
 
+def test_quality_limits_on_repetition(spark):
+    clean = [" ".join(prose(i, 100, 10_000)) for i in range(30)]
+    words = prose(90, 88, 10_000)
+    some = " ".join(words + words[:6])  # 12 of 94 words repeat, which the base rules allow
+    line_twice = "\n".join(["one line", *clean[:3], "one line"])
+    words = " ".join(words + words[:8])  # 16 of 96
+    junk = ["again and again and so on " * 20] * 120  # most of the source
+    found = {r.doc_id: r for r in quality.judge_texts(table(spark, [*clean, some, line_twice, words, *junk]), 20).collect()}
+    assert all(found[i].kept for i in range(30))
+    assert all(not found[i].base_failed and not found[i].kept for i in (30, 31, 32))
+    assert all(found[33 + i].base_failed for i in range(120))
+
+
 def test_languages(spark):
     sounds = {"one": "th er ing on the and", "two": "ñó ción que lla del", "three": "sch ung ein ß ich"}
     rng = random.Random(1)
