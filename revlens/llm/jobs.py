@@ -6,10 +6,23 @@ one row per document unless it says otherwise.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import contamination, language, lines, mixing, passages, personal, quality, simhash, toxicity
+from revlens.llm import (
+    contamination,
+    language,
+    lines,
+    mixing,
+    passages,
+    personal,
+    quality,
+    simhash,
+    toxicity,
+    vector_codes,
+)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,3 +112,17 @@ def byte_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rest.select(
         "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and error of each vector, the error summed over its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    digest = sha256(",".join(map(str, books.entries.ravel() if books else ())).encode()).hexdigest()
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "same_label")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
