@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm import (
     contamination,
+    conversation_trie,
     language,
     lines,
     mixing,
@@ -126,3 +127,11 @@ def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         "label_error",
         F.lit(digest).alias("codebooks_sha256"),
     )
+
+
+def conversation_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prefix trie of all conversations, in groups of five that share up to eight first turns."""
+    turns = conversation_trie.numbered_turns(spark.read.parquet(f"{tables_dir}/conversations.parquet"))
+    conv_id = F.col("conv_id")
+    shared = F.crc32(conv_id.cast("string").cast("binary")) % 9
+    return conversation_trie.prefix_trie(conversation_trie.with_openings(turns, conv_id - conv_id % 5, shared))
