@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import (
+    chat,
     contamination,
     conversation_trie,
     language,
@@ -135,3 +136,17 @@ def conversation_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     conv_id = F.col("conv_id")
     shared = F.crc32(conv_id.cast("string").cast("binary")) % 9
     return conversation_trie.prefix_trie(conversation_trie.with_openings(turns, conv_id - conv_id % 5, shared))
+
+
+def chat_digests(events: DataFrame) -> DataFrame:
+    """Formats the chats of an event log, and describes what can be read back from the result."""
+    read = chat.read_chats(chat.format_chats(chat.fold_events(events)))
+    lines = F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
