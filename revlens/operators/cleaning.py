@@ -69,14 +69,15 @@ def impute_rating(df: DataFrame, column: str = "rating", mean: Column | None = N
     return df.withColumn(column, F.coalesce(F.col(column), value))
 
 
-def dedupe_reviews(df: DataFrame, key: str = "review_id") -> DataFrame:
+def dedupe_reviews(df: DataFrame, key: str = "review_id", without_id: DataFrame | None = None) -> DataFrame:
     """Remove rows that are equal in every column.
 
     Rows that share a review id are copies of one review, so they are grouped
     by the id alone; rows without an id are compared in full. Grouping by the
     id lets Spark prune the shuffle to the columns later steps use, instead of
     moving every review's text, and a review stored many times never crowds a
-    task.
+    task. To find the rows without an id, all columns of ``df`` are read; pass them
+    as ``without_id`` if they have been set apart already.
     """
     if key not in df.columns:
         return df.dropDuplicates()
@@ -87,8 +88,9 @@ def dedupe_reviews(df: DataFrame, key: str = "review_id") -> DataFrame:
         .agg(*[F.first(c).alias(c) for c in others])
         .select(*df.columns)
     )
-    without_id = df.where(F.col(key).isNull()).dropDuplicates()
-    return with_id.unionByName(without_id)
+    if without_id is None:
+        without_id = df.where(F.col(key).isNull())
+    return with_id.unionByName(without_id.dropDuplicates())
 
 
 def _insert_after(df: DataFrame, anchor: str, new: dict[str, Column]) -> DataFrame:
@@ -143,7 +145,9 @@ def strict_submission_dates(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_reviews(raw: DataFrame, blank_text: str | None = NOT_AVAILABLE) -> DataFrame:
+def clean_reviews(
+    raw: DataFrame, blank_text: str | None = NOT_AVAILABLE, without_id: DataFrame | None = None
+) -> DataFrame:
     """Run the whole review cleaning stage.
 
     1. drop rows null in every column, before any fill makes them look real;
@@ -152,13 +156,20 @@ def clean_reviews(raw: DataFrame, blank_text: str | None = NOT_AVAILABLE) -> Dat
     3. drop exact repeats;
     4. flag missing text and measure its length while the text is still raw;
     5. replace blank text with ``blank_text``, standardize brand names and parse dates.
+
+    ``without_id`` are the rows of ``raw`` without a review id, if they have been set apart
+    (see :func:`dedupe_reviews`).
     """
     # An empty row has no rating, so the mean over all raw rows equals the mean
     # over non-empty ones; computing it from the raw table reads one column.
     mean = mean_rating_value(raw.select(parse_rating("rating").alias("rating")))
-    rated = raw.transform(drop_empty_rows).transform(sanitize_rating).transform(impute_rating, mean=mean)
+
+    def rated(rows: DataFrame) -> DataFrame:
+        return rows.transform(drop_empty_rows).transform(sanitize_rating).transform(impute_rating, mean=mean)
+
     return (
-        rated.transform(dedupe_reviews)
+        rated(raw)
+        .transform(dedupe_reviews, without_id=None if without_id is None else rated(without_id))
         .transform(flag_missing_text)
         .transform(add_review_length)
         .transform(fill_missing_text, value=blank_text)

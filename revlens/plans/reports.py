@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import approx, cleaning, joins, layout, merchandising, metrics, models, profiling, recommendations, selection, windows
-from revlens.plans.inputs import brands, catalogue, raw_reviews, reviews
+from revlens.plans.inputs import brands, catalogue, raw_reviews, reviews, stated_reviews
 from revlens.sources.tables import read_product_info
 
 
@@ -64,7 +64,7 @@ def mean_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_review_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews stored more than once, with their number of copies."""
-    return profiling.duplicate_review_report(raw_reviews(spark, tables_dir))
+    return profiling.duplicate_review_report(stated_reviews(spark, tables_dir))
 
 
 def brand_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def brand_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strict_submission_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review dates parsed in the one exact format yyyy-MM-dd."""
-    return cleaning.strict_submission_dates(raw_reviews(spark, tables_dir))
+    return cleaning.strict_submission_dates(stated_reviews(spark, tables_dir))
 
 
 # Filters and derived columns.

@@ -62,9 +62,7 @@ def stream_dedupe_deliveries(
     run_available(
         deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink)
     )
-    stored = spark.read.schema(DELIVERY_SCHEMA).parquet(sink)
-    # Delivery times carry no zone; expose them as session-zone timestamps.
-    return stored.withColumn("delivered_at", F.col("delivered_at").cast("timestamp"))
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(sink)
 
 
 def eligible_review_days(feed: DataFrame) -> DataFrame:

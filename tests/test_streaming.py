@@ -32,7 +32,8 @@ def test_dedupe_across_restarts(spark, tmp_dir):
     land(spark, FEED[3:] + [FEED[0]], src, start=10)
     out = streams.stream_dedupe_deliveries(spark, src, sink, ck)
     assert sorted(r.change_id for r in out.collect()) == [1, 2, 3, 4, 5, 6]
-    assert out.schema["delivered_at"].dataType.simpleString() == "timestamp"
+    assert out.schema == DELIVERY_SCHEMA
+    assert {r.change_id: r.delivered_at for r in out.collect()} == {r[0]: r[3] for r in FEED}
 
 
 def test_daily_counts_lateness(spark, tmp_dir):
