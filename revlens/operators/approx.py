@@ -16,6 +16,8 @@ from revlens.operators.joins import product_attributes
 DISTINCT_RSD = 0.01
 # Quantile accuracy: the rank error is at most 1 / QUANTILE_ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
+# Size of the daily reviewer sketches; their standard error is about 0.8 percent.
+REVIEWER_SKETCH_BITS = 14
 
 
 def approx_distinct_reviewers_by_brand(brands: DataFrame, catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -69,3 +71,34 @@ def approx_review_length_quantiles(catalogue: DataFrame, reviews: DataFrame) ->
         F.col("_q")[0].cast("int").alias("p50_length"),
         F.col("_q")[1].cast("int").alias("p90_length"),
     )
+
+
+def daily_reviewers(reviews: DataFrame) -> DataFrame:
+    """A sketch of who wrote reviews on each day, to be stored and read by :func:`reviewers_in_periods`."""
+    known = reviews.where("author_id is not null and submission_time is not null")
+    return known.groupBy("submission_time").agg(F.hll_sketch_agg("author_id", REVIEWER_SKETCH_BITS).alias("reviewers"))
+
+
+def calendar_periods(days: DataFrame) -> DataFrame:
+    """Every calendar month, quarter and year that holds one of the days in ``submission_time``."""
+    day = F.col("submission_time")
+
+    def period(unit: str, months: int):
+        start = F.trunc(day, unit)
+        return F.struct(start.alias("period_start"), F.date_sub(F.add_months(start, months), 1).alias("period_end"))
+
+    periods = F.array(period("month", 1), period("quarter", 3), period("year", 12))
+    return days.select(F.explode(periods).alias("period")).select("period.*").distinct()
+
+
+def reviewers_in_periods(daily: DataFrame, periods: DataFrame) -> DataFrame:
+    """Estimated number of different reviewers in each period, from the stored daily sketches alone.
+
+    ``periods`` has ``period_start`` and ``period_end``, both included. Who reviews on several days
+    of a period counts once.
+    """
+    days = periods.distinct().withColumn("submission_time", F.explode(F.sequence("period_start", "period_end")))
+    merged = F.hll_union_agg("reviewers")
+    return days.join(daily, "submission_time").groupBy("period_start", "period_end").agg(
+        F.hll_sketch_estimate(merged).alias("approx_reviewers")
+    )

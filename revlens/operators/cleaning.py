@@ -146,7 +146,7 @@ def strict_submission_dates(raw: DataFrame) -> DataFrame:
 
 
 def clean_reviews(
-    raw: DataFrame, blank_text: str | None = NOT_AVAILABLE, without_id: DataFrame | None = None
+    raw: DataFrame, blank_text: str | None = NOT_AVAILABLE, without_id: DataFrame | None = None, impute: bool = True
 ) -> DataFrame:
     """Run the whole review cleaning stage.
 
@@ -157,6 +157,7 @@ def clean_reviews(
     4. flag missing text and measure its length while the text is still raw;
     5. replace blank text with ``blank_text``, standardize brand names and parse dates.
 
+    Without ``impute``, ratings that were not given, or not as a number, stay null.
     ``without_id`` are the rows of ``raw`` without a review id, if they have been set apart
     (see :func:`dedupe_reviews`).
     """
@@ -165,7 +166,8 @@ def clean_reviews(
     mean = mean_rating_value(raw.select(parse_rating("rating").alias("rating")))
 
     def rated(rows: DataFrame) -> DataFrame:
-        return rows.transform(drop_empty_rows).transform(sanitize_rating).transform(impute_rating, mean=mean)
+        rows = rows.transform(drop_empty_rows).transform(sanitize_rating)
+        return rows.transform(impute_rating, mean=mean) if impute else rows
 
     return (
         rated(raw)

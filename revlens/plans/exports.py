@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import joins, merchandising, metrics, windows
+from revlens.operators import approx, joins, merchandising, metrics, search, windows
 from revlens.operators.cleaning import clean_reviews as clean
 from revlens.operators.cleaning import drop_empty_rows
 from revlens.operators.cleaning import load_catalogue as type_catalogue
@@ -88,6 +88,24 @@ def append_joined_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return append_joined(catalogue(spark, tables_dir), reviews(spark, tables_dir), f"{out}/joined_csv")
 
 
+#: What the search report looks for unless told otherwise.
+SEARCHES = ("broke me out", "strong smell", "dry sensitive skin")
+
+
+def review_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index the texts of all clean reviews, then answer the default searches from the stored index."""
+    out = f"{output_dir(spark, 'review_search')}/index"
+    search.build_review_index(reviews(spark, tables_dir, blank_text=None), out)
+    return search.search_reviews(spark, out, list(SEARCHES))
+
+
+def reviewers_in_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a sketch of each day's reviewers, then estimate those of every month, quarter and year from it."""
+    out = output_dir(spark, "reviewers_in_any_period")
+    daily = store(approx.daily_reviewers(reviews(spark, tables_dir)), f"{out}/daily_reviewers")
+    return approx.reviewers_in_periods(daily, approx.calendar_periods(daily))
+
+
 def _row_count(df: DataFrame):
     return df.select(F.count(F.lit(1))).scalar()
 

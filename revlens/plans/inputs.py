@@ -51,8 +51,9 @@ def stated_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_id.unionByName(reviews_without_id(spark, tables_dir))
 
 
-def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_reviews(read_reviews(spark, tables_dir), without_id=reviews_without_id(spark, tables_dir))
+def reviews(spark: SparkSession, tables_dir: str, **options: object) -> DataFrame:
+    """Clean reviews; ``options`` are those of :func:`revlens.operators.cleaning.clean_reviews`."""
+    return clean_reviews(read_reviews(spark, tables_dir), without_id=reviews_without_id(spark, tables_dir), **options)
 
 
 def brands(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -457,6 +457,38 @@ TYPE_CONFORMANCE = (
 )
 
 # Query name -> reference SQL, for the reports stated above.
+PRICE_AT_REVIEW = PREPARED + """
+SELECT c.review_id, c.product_id, c.submission_time, c.price_usd, k.price_usd AS known_price,
+  k.submission_time AS known_since, c.price_usd - k.price_usd AS price_change
+FROM clean c LEFT JOIN LATERAL (
+  SELECT e.price_usd, e.submission_time FROM clean e
+  WHERE e.product_id = c.product_id AND e.submission_time < c.submission_time AND e.price_usd IS NOT NULL
+  ORDER BY e.submission_time DESC, e.review_id DESC LIMIT 1) k ON true
+WHERE c.product_id IS NOT NULL AND c.submission_time IS NOT NULL
+"""
+
+REVIEW_BURSTS = PREPARED + """,
+dated AS (SELECT product_id, submission_time AS day, rating FROM matched WHERE submission_time IS NOT NULL),
+spans AS (
+  SELECT d.product_id, d.day, count(*) FILTER (o.day > d.day - 7) AS recent, count(*) FILTER (o.day <= d.day - 7) / 12 AS usual
+  FROM (SELECT DISTINCT product_id, day FROM dated) d
+  JOIN dated o ON o.product_id = d.product_id AND o.day BETWEEN d.day - 90 AND d.day
+  GROUP BY ALL
+),
+busy AS (
+  SELECT *, coalesce(day - lag(day) OVER (PARTITION BY product_id ORDER BY day) > 7, true) AS opens
+  FROM spans WHERE recent >= 5 AND recent > 3 * usual
+),
+numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY product_id ORDER BY day) AS burst FROM busy),
+bursts AS (
+  SELECT product_id, min(day) AS burst_start, max(day) AS burst_end, max(recent) AS peak
+  FROM numbered GROUP BY product_id, burst
+)
+SELECT b.product_id, burst_start, burst_end, count(*) AS reviews, avg(rating) AS avg_rating, peak
+FROM bursts b JOIN dated d ON d.product_id = b.product_id AND d.day BETWEEN burst_start AND burst_end
+GROUP BY b.product_id, burst_start, burst_end, peak
+"""
+
 BY_QUERY = {
     "product_summary": PRODUCT_SUMMARY,
     "review_row_count": REVIEW_ROW_COUNT,
@@ -517,4 +549,6 @@ BY_QUERY = {
     "review_null_profile": REVIEW_NULL_PROFILE,
     "catalogue_null_profile": CATALOGUE_NULL_PROFILE,
     "type_conformance": TYPE_CONFORMANCE,
+    "price_at_review": PRICE_AT_REVIEW,
+    "review_bursts": REVIEW_BURSTS,
 }

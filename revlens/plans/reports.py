@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import approx, cleaning, joins, layout, merchandising, metrics, models, profiling, recommendations, selection, windows
+from revlens.operators import (
+    approx,
+    cleaning,
+    co_reviews,
+    joins,
+    layout,
+    merchandising,
+    metrics,
+    models,
+    profiling,
+    recommendations,
+    selection,
+    timelines,
+    windows,
+)
 from revlens.plans.inputs import brands, catalogue, raw_reviews, reviews, stated_reviews
 from revlens.sources.tables import read_product_info
 
@@ -376,7 +390,7 @@ def brand_and_category_reports(spark: SparkSession, tables_dir: str) -> DataFram
 
 def complaint_words_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that set low-rated reviews apart in each primary category."""
-    with_text = cleaning.clean_reviews(raw_reviews(spark, tables_dir), blank_text=None)
+    with_text = reviews(spark, tables_dir, blank_text=None)
     return merchandising.complaint_words_by_category(catalogue(spark, tables_dir), with_text)
 
 
@@ -385,6 +399,34 @@ def ingredient_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merchandising.ingredient_ratings(catalogue(spark, tables_dir), reviews(spark, tables_dir))
 
 
+# Products and reviewers over time.
+
+
+def price_at_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last price known before each dated review, and how far it has moved since."""
+    return timelines.price_at_review(reviews(spark, tables_dir))
+
+
+def review_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a product got far more reviews than usual."""
+    return timelines.review_bursts(catalogue(spark, tables_dir), reviews(spark, tables_dir))
+
+
+def rating_shift_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods between which the level of a product's ratings changed for good."""
+    return timelines.rating_shift_points(catalogue(spark, tables_dir), reviews(spark, tables_dir, impute=False))
+
+
+def products_reviewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of products that the same people review, and how strongly some point to another."""
+    return co_reviews.products_reviewed_together(catalogue(spark, tables_dir), reviews(spark, tables_dir))
+
+
+def reviewer_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of people who keep reviewing the same products within days of each other."""
+    return co_reviews.reviewer_rings(catalogue(spark, tables_dir), reviews(spark, tables_dir))
+
+
 # Models.
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.operators import merchandising, metrics, models, recommendations, windows
+from revlens.operators import approx, merchandising, metrics, models, recommendations, windows
 from revlens.operators.cleaning import clean_reviews, load_catalogue
 from revlens.plans import inputs
 from revlens.sources.review_files import split_records
@@ -106,3 +106,18 @@ def test_long_fields_stay_whole():
     text = "word \n" * 50_000
     lines = f'1,"{text}",x\n2,b,c'.split("\n")
     assert [fields for _, _, fields in split_records(lines, 1)] == [["1", text, "x"], ["2", "b", "c"]]
+
+
+def test_reviewers_in_any_period(spark):
+    import datetime as dt
+
+    rows = [(f"a{i % 700}", dt.date(2022, 11, 1) + dt.timedelta(i % 90)) for i in range(9000)] + [(None, dt.date(1999, 1, 1)), ("a", None)]
+    daily = approx.daily_reviewers(spark.createDataFrame(rows, "author_id string, submission_time date"))
+    exact = lambda start, end: len({a for a, d in rows if a and d and start <= d <= end})
+    found = approx.reviewers_in_periods(daily, approx.calendar_periods(daily)).collect()
+    assert len(found) == 3 + 2 + 2
+    chosen = spark.createDataFrame([(dt.date(2022, 12, 30), dt.date(2023, 1, 2))] * 2, "period_start date, period_end date")
+    found += approx.reviewers_in_periods(daily, chosen).collect()
+    assert len(found) == 8
+    for period_start, period_end, reviewers in found:
+        assert abs(reviewers / exact(period_start, period_end) - 1) < 0.05
