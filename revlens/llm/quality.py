@@ -2,13 +2,15 @@
 
 What is normal differs by language and source, so each (``lang``, ``source``) group
 gets its own limits from quantile sketches of its texts that pass the base rules, so
-that a source full of junk doesn't make junk normal. Sketches merge: a group with
-fewer than ``min_texts`` such texts takes the limits of its language, and a small language
-those of the whole corpus. A limit lies ``REACH`` times the middle half's spread (at
+that a source full of junk doesn't make junk normal. Sketches merge, so a language and the
+whole corpus have limits, too. A group's limits are the mean of its own, weighted by its number of
+texts, and its language's, which count as ``PRIOR_TEXTS`` texts; a language's are blended with the
+corpus's in the same way. So limits move smoothly as a group grows. A limit lies ``REACH`` times the middle half's spread (at
 least ``LEAST_SPREAD``) beyond the quartiles, far enough that ordinary texts stay. Shares
 of symbols and repeats have only an upper limit: a text can't have too few of them.
 
-Null languages and sources form groups of their own. Null, empty and blank texts have
+Null languages and sources form groups of their own. Repeated rows count each by itself, and a
+text is read whole, however long. Null, empty and blank texts have
 no words and fail the base rules.
 """
 
@@ -27,7 +29,7 @@ from revlens.llm.store import stored
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
-MIN_TEXTS = 200
+PRIOR_TEXTS = 200
 REACH = 4.0
 #: The traits that get limits, with the least spread assumed for each.
 LEAST_SPREAD = {"word_length": 0.5, "symbol_share": 0.01, "repeated_line_share": 0.04, "repeated_word_share": 0.03}
@@ -109,43 +111,42 @@ def _base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
-def trait_limits(counts: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
+def trait_limits(counts: DataFrame, prior_texts: int = PRIOR_TEXTS) -> DataFrame:
     """For each ``lang`` and ``source``, the least and most allowed of each trait."""
     sketches = counts.groupBy("lang", "source").agg(
-        F.count_if(~_base_failed()).alias("texts"),
-        *(F.kll_sketch_agg_double(F.when(~_base_failed(), x)).alias(c) for c, x in _traits().items()),
+        *(F.kll_sketch_agg_double(F.when(~_base_failed(), x)).alias(c) for c, x in _traits().items())
     )
 
-    def merged(*by: str) -> DataFrame:
-        return sketches.groupBy(*by).agg(
-            F.sum("texts").alias("texts"), *(F.kll_merge_agg_double(c).alias(c) for c in LEAST_SPREAD)
-        )
-
-    by_lang = merged("lang").select(F.col("lang").alias("of"), F.struct("texts", *LEAST_SPREAD).alias("by_lang"))
-    whole = merged().select(F.struct("texts", *LEAST_SPREAD).alias("whole"))
-    usable = lambda c: F.when(F.col(f"{c}.texts") >= min_texts, F.col(c))
-    best = F.coalesce(usable("own"), usable("by_lang"), F.col("whole"))
-
     def limits(trait: str) -> Column:
-        quartile = lambda q: F.kll_sketch_get_quantile_double(F.col(f"best.{trait}"), F.lit(q))
-        known = F.kll_sketch_get_n_double(F.col(f"best.{trait}")) > 0
+        quartile = lambda q: F.kll_sketch_get_quantile_double(trait, F.lit(q))
+        texts = F.kll_sketch_get_n_double(trait)
         spread = F.greatest(quartile(0.75) - quartile(0.25), F.lit(LEAST_SPREAD[trait])) * REACH
         least = quartile(0.25) - spread if trait in TWO_SIDED else F.lit(0.0)
-        return F.when(known, F.struct(least.alias("least"), (quartile(0.75) + spread).alias("most")))
+        return F.when(texts > 0, F.struct(texts.alias("texts"), least.alias("least"), (quartile(0.75) + spread).alias("most")))
+
+    def level(name: str, *by: str) -> DataFrame:
+        merged = sketches.groupBy(*by).agg(*(F.kll_merge_agg_double(c).alias(c) for c in LEAST_SPREAD))
+        return merged.select(*by, F.struct(*(limits(c).alias(c) for c in LEAST_SPREAD)).alias(name))
+
+    def blended(own: Column, wider: Column) -> Column:
+        weight = own["texts"] / (own["texts"] + prior_texts)
+        mean = lambda side: (weight * own[side] + (1 - weight) * wider[side]).alias(side)
+        return F.when(own.isNull(), wider).otherwise(F.struct(own["texts"].alias("texts"), mean("least"), mean("most")))
 
+    of = lambda level, trait: F.col(f"{level}.{trait}")
     return (
-        sketches.select("lang", "source", F.struct("texts", *LEAST_SPREAD).alias("own"))
-        .join(by_lang, F.col("lang").eqNullSafe(F.col("of")))
-        .join(whole)
-        .select("lang", "source", best.alias("best"))
-        .select("lang", "source", *(limits(c).alias(f"{c}_limits") for c in LEAST_SPREAD))
+        level("own", "lang", "source")
+        .join(level("by_lang", "lang").withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")))
+        .join(level("whole"))
+        .select("lang", "source", "own", *(blended(of("by_lang", c), of("whole", c)).alias(c) for c in LEAST_SPREAD))
+        .select("lang", "source", *(blended(of("own", c), F.col(c)).alias(f"{c}_limits") for c in LEAST_SPREAD))
     )
 
 
-def judge_texts(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
+def judge_texts(docs: DataFrame, prior_texts: int = PRIOR_TEXTS) -> DataFrame:
     """Every row's counts, whether it fails the base rules, and whether it is kept."""
     counts = stored(text_counts(docs), "text-counts")
-    limits = trait_limits(counts, min_texts).withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
+    limits = trait_limits(counts, prior_texts).withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
     usual = F.lit(True)
     for name, trait in _traits().items():
         usual &= F.coalesce(trait.between(F.col(f"{name}_limits.least"), F.col(f"{name}_limits.most")), F.lit(True))

@@ -171,7 +171,7 @@ def test_permutation_visits_every_block_once(spark):
 def test_quality_counts_and_limits(spark):
     texts = [" ".join(prose(i, 60, 10_000)) for i in range(60)]
     odd = ["a b c d e f a b c d e", "x#y é\n \nx#y é\nz", None, "", " ", " ".join(w + "$$$" for w in prose(70, 60, 10_000))]
-    found = {r.doc_id: r for r in quality.judge_texts(table(spark, texts + odd), min_texts=20).collect()}
+    found = {r.doc_id: r for r in quality.judge_texts(table(spark, texts + odd), prior_texts=20).collect()}
     assert all(found[i].kept for i in range(60))
     repeated, marked, null, empty, blank, symbols = (found[60 + i] for i in range(6))
     assert (repeated.n_words, repeated.n_repeat_words, repeated.base_failed) == (11, 10, True)
@@ -180,6 +180,17 @@ def test_quality_counts_and_limits(spark):
     assert not symbols.base_failed and not symbols.kept
 
 
+def test_one_more_text_hardly_moves_the_limits(spark):
+    rows = [(i, prose(i, 50, 10_000), "big") for i in range(300)] + [(i, ["longword" * 3] * 50, "odd") for i in range(300, 521)]
+    texts = [(i, " ".join(f"{w}{j}" for j, w in enumerate(ws)), "en", source) for i, ws, source in rows]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, lang string, source string")
+    most = []
+    for count in (499, 500, 501, 521):  # around and beyond 200 texts of the odd source
+        limits = quality.trait_limits(quality.text_counts(docs.where(f"doc_id < {count}")))
+        most.append(limits.where("source = 'odd'").first().word_length_limits.most)
+    assert max(most) - min(most) < 0.05 * most[0]
+
+
 def test_quality_limits_on_repetition(spark):
     clean = [" ".join(prose(i, 100, 10_000)) for i in range(30)]
     words = prose(90, 88, 10_000)
@@ -222,6 +233,18 @@ def test_toxicity(spark):
     assert toxicity.drop_toxic(docs, unlabelled).count() == 402
 
 
+def test_every_insult_votes(spark):
+    bad = [f"{chr(97 + i % 26)}{chr(97 + i // 26)}grumble" for i in range(600)]  # insults made up for the test
+    rng = random.Random(3)
+    texts = [" ".join(prose(i, 20, 500) + ([bad[i // 2 % 600], bad[(i // 2 + 1) % 600]] if i % 2 else [])) for i in range(9600)]
+    docs = table(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    model = toxicity.learn_toxicity(docs, labels, max_labelled=1500)
+    assert len(model.voters) >= 600
+    new = table(spark, [" ".join(rng.sample(prose(5, 300, 500), 20) + [word]) for word in bad])
+    assert toxicity.drop_toxic(new, model).count() == 0
+
+
 def test_personal_data(spark):
     # Addresses and numbers made up for the test.
     texts = ["a@b.c%d@e.f 1.2.3.4.5 +1 (234) 567-89-01", "é 4111 1111 1111 1111, 300.1.1.1", None, "", "9" * 5000]
