@@ -1,12 +1,15 @@
-"""Language identification with hyperdimensional profiles.
+"""Language identification with hyperdimensional letter profiles.
 
-Each letter has a random vector of +1 and -1. A group of three letters is the product
-of its letters' vectors, each rotated by its position; a text or a language is the sum
-over all its groups. A text gets the language whose sum its own is most similar to.
+Every letter of every script has a random vector of +1 and -1, which follows from its code
+point. A group of three letters is the product of its letters' vectors, each rotated by its
+position; a text or a language is the sum over all its groups. A text gets the language
+whose sum its own is most similar to.
 
 As sums are linear, a text's similarity to a language is the sum of its groups'
-similarities, which are looked up in a table. ``a`` to ``z`` have vectors of their own;
-all other letters share the remaining ones by a hash. Everything else is one gap.
+similarities, which each task works out once for every group it meets. Everything that
+isn't a letter is a gap, and one gap stands for any number of them.
+
+A text is read whole, however long; repeated rows are judged each by itself.
 """
 
 from __future__ import annotations
@@ -23,30 +26,40 @@ from pyspark.sql import functions as F
 from revlens.llm.arrays import chunks, mix
 
 DIMENSIONS = 1024
-LETTERS = 64
-GROUPS = LETTERS**3
 UNKNOWN = "und"
+#: Bits that hold any code point.
+LETTER_BITS = np.uint64(21)
+#: Groups whose vectors are made at a time, and groups that a task remembers.
+MANY_GROUPS = 4096
+MOST_GROUPS = 1 << 20
 
 
 @cache
 def _letter_of_code_point() -> np.ndarray:
-    """The letter number of every code point; 0 for what isn't a letter."""
-    lowered = np.array([ord(chr(i).lower()[0]) if chr(i).isalpha() else 0 for i in range(0x110000)])
-    others = 27 + (mix(lowered.astype(np.uint64)) % np.uint64(LETTERS - 27)).astype(np.int64)
-    latin = (lowered >= 0x61) & (lowered <= 0x7A)
-    return np.where(lowered == 0, 0, np.where(latin, lowered - 0x60, others)).astype(np.int32)
+    """The lower-case letter of every code point; 0 for what isn't a letter."""
+    return np.array([ord(chr(i).lower()[0]) if chr(i).isalpha() else 0 for i in range(0x110000)], np.uint32)
 
 
-@cache
-def _vectors() -> tuple[np.ndarray, np.ndarray]:
-    """The products of the first two letters' vectors (all pairs), and the vectors of the third."""
-    letters = np.random.default_rng(7).choice(np.array([-1, 1], np.float32), (LETTERS, DIMENSIONS))
-    first, second, third = letters, np.roll(letters, 1, axis=1), np.roll(letters, 2, axis=1)
-    return (first[:, None] * second[None]).reshape(-1, DIMENSIONS), third
+def _letter_vectors(letters: np.ndarray) -> np.ndarray:
+    """One row of bits for each letter; a set bit stands for -1."""
+    seeds = letters.astype(np.uint64)[:, None] * np.uint64(DIMENSIONS) + np.arange(DIMENSIONS // 64, dtype=np.uint64)
+    return np.unpackbits(mix(mix(seeds + np.uint64(1))).view(np.uint8), axis=1)
+
+
+def group_vectors(groups: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The vectors of letter groups, ``MANY_GROUPS`` rows at a time; products of signs are exclusive ors of bits."""
+    mask = (np.uint64(1) << LETTER_BITS) - np.uint64(1)
+    for i in range(0, len(groups), MANY_GROUPS):
+        part = slice(i, i + MANY_GROUPS)
+        bits = 0
+        for place in range(3):
+            letters, number = np.unique(groups[part] >> (LETTER_BITS * np.uint64(place)) & mask, return_inverse=True)
+            bits = bits ^ np.roll(_letter_vectors(letters), place, axis=1)[number]
+        yield part, 1 - 2 * bits.astype(np.float32)
 
 
 def letter_groups(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Rows from, up to, and the row and number of each group of three letters (a gap may be one of them)."""
+    """Rows from, up to, and the row and letters of each group of three (a gap may be one of them)."""
     for first, last, data, bounds in chunks(column):
         letters = _letter_of_code_point()[np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)]
         lead = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[bounds]
@@ -57,54 +70,76 @@ def letter_groups(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.n
         # A gap before and after each text makes groups of single letters, too.
         edge = np.searchsorted(row, np.arange(last - first + 1))
         at = np.arange(len(letters)) + 1 + 2 * row
-        padded = np.zeros(len(letters) + 2 * (last - first), np.int64)
+        padded = np.zeros(len(letters) + 2 * (last - first), np.uint64)
         padded[at] = letters
         rows = np.repeat(np.arange(last - first), np.diff(edge) + 2)
-        group = (padded[:-2] * LETTERS + padded[1:-1]) * LETTERS + padded[2:]
+        group = (padded[:-2] << LETTER_BITS | padded[1:-1]) << LETTER_BITS | padded[2:]
         whole = (rows[:-2] == rows[2:]) & (padded[1:-1] > 0)
         yield first, last, rows[:-2][whole], group[whole]
 
 
-def bundle(counts: np.ndarray) -> np.ndarray:
-    """The sum of the vectors of groups that occur so often."""
-    pairs, third = _vectors()
-    return np.einsum("pd,pd->d", counts.reshape(-1, LETTERS).astype(np.float64) @ third, pairs)
+class _Similarities:
+    """Similarity of letter groups to each profile, worked out once for each group."""
+
+    def __init__(self, profiles: np.ndarray):
+        self.profiles = profiles.T.astype(np.float32)
+        self.groups = np.zeros(0, np.uint64)
+        self.known = np.zeros((0, len(profiles)), np.float32)
+
+    def of(self, groups: np.ndarray) -> np.ndarray:
+        """One row for each of ``groups``, which must be sorted and different."""
+        new = np.setdiff1d(groups, self.groups, assume_unique=True)
+        if len(self.groups) + len(new) > MOST_GROUPS:
+            self.groups, self.known, new = self.groups[:0], self.known[:0], groups
+        if len(new):
+            found = np.concatenate([vectors @ self.profiles for _, vectors in group_vectors(new)])
+            together = np.concatenate([self.groups, new])
+            order = np.argsort(together)
+            self.groups, self.known = together[order], np.concatenate([self.known, found])[order]
+        return self.known[np.searchsorted(self.groups, groups)]
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """Languages, and the similarity of each letter group to each of them."""
+    """Languages, and the direction of each one's sum of vectors."""
 
     languages: list[str]
-    similarity: np.ndarray
+    directions: np.ndarray
 
 
 def learn_languages(docs: DataFrame) -> LanguageProfiles:
     """Profiles of all non-null ``lang`` values of ``docs``, from all their texts."""
 
     def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, np.ndarray] = {}
+        sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            langs = batch.column("lang").to_numpy(zero_copy_only=False)
+            names, number = np.unique(batch.column("lang").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
+            counted = []
             for first, last, row, group in letter_groups(batch.column("text")):
-                names, number = np.unique(langs[first:last].astype(str), return_inverse=True)
-                for i, name in enumerate(names):
-                    total = counts.setdefault(str(name), np.zeros(GROUPS, np.int64))
-                    total += np.bincount(group[number[row] == i], minlength=GROUPS)
-        for name, total in counts.items():
+                different, place = np.unique(group, return_inverse=True)
+                counts = np.bincount(place * len(names) + number[first:last][row], minlength=len(different) * len(names))
+                counted.append((different, counts.reshape(-1, len(names))))
+            if not counted:
+                continue
+            groups, place = np.unique(np.concatenate([x for x, _ in counted]), return_inverse=True)
+            counts = np.zeros((len(groups), len(names)))
+            np.add.at(counts, place, np.concatenate([x for _, x in counted]))
+            total = np.zeros((len(names), DIMENSIONS))
+            for part, vectors in group_vectors(groups):
+                total += counts[part].T @ vectors
+            for name, of_batch in zip(names, total, strict=True):
+                sums[str(name)] = sums.get(str(name), 0) + of_batch
+        for name, total in sums.items():
             yield pa.RecordBatch.from_pydict(
-                {"lang": [name] * DIMENSIONS, "place": np.arange(DIMENSIONS), "value": np.rint(bundle(total)).astype(np.int64)}
+                {"lang": [name] * DIMENSIONS, "place": np.arange(DIMENSIONS), "value": np.rint(total).astype(np.int64)}
             )
 
     known = docs.select("lang", "text").where("lang is not null")
     sums = known.mapInArrow(bundles, "lang string, place bigint, value bigint").groupBy("lang", "place")
-    sums = sums.agg(F.sum("value").alias("value"))
-    rows = sums.orderBy("lang", "place").toArrow()
-    profiles = rows["value"].to_numpy().reshape(-1, DIMENSIONS).astype(np.float64)
-    profiles /= np.linalg.norm(profiles, axis=1, keepdims=True) + 1e-9
-    pairs, third = _vectors()
-    similarity = [(pairs @ (third * profile).T.astype(np.float32)).ravel() for profile in profiles]
-    return LanguageProfiles(rows["lang"].to_pylist()[::DIMENSIONS], np.array(similarity, np.float32))
+    rows = sums.agg(F.sum("value").alias("value")).orderBy("lang", "place").toArrow()
+    directions = rows["value"].to_numpy().reshape(-1, DIMENSIONS).astype(np.float64)
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True) + 1e-9
+    return LanguageProfiles(rows["lang"].to_pylist()[::DIMENSIONS], directions)
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -112,16 +147,15 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     A null text or one without a letter gets ``und`` and 0, as do all where nothing was learned.
     """
-    # The table reaches the executors once, not with every task.
-    table = docs.sparkSession.sparkContext.broadcast(profiles)
-
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*table.value.languages, UNKNOWN], object)
+        names = np.array([*profiles.languages, UNKNOWN], object)
+        similarities = _Similarities(profiles.directions)
         for batch in batches:
             best = np.full(batch.num_rows, len(names) - 1)
             score = np.zeros(batch.num_rows)
             for first, last, row, group in letter_groups(batch.column("text")) if len(names) > 1 else ():
-                near = np.array([np.bincount(row, x[group], last - first) for x in table.value.similarity])
+                different, place = np.unique(group, return_inverse=True)
+                near = np.array([np.bincount(row, x[place], last - first) for x in similarities.of(different).T])
                 near = np.maximum(near, 1e-9)
                 known = np.bincount(row, minlength=last - first) > 0
                 best[first:last] = np.where(known, near.argmax(axis=0), len(names) - 1)

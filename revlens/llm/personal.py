@@ -5,14 +5,17 @@ overlapping candidates: addresses written out (``name at host dot com``), phone
 without a plus sign, numbers grouped in other ways. Boosted trees judge each candidate
 by its format and the words around it. They learn from the corpus itself: candidates
 that a strict rule confirms against those that none does. The confirmed ones are only
-part of all real ones, so the threshold is calibrated on held-out confirmed candidates:
-a further span is added where it scores as high as all but ``MISSED`` of those.
+part of all real ones, so each kind has a threshold of its own, calibrated on all its confirmed
+candidates that the trees didn't learn from: a further span is added where it scores as high as
+all but ``MISSED`` of those.
 
-Null and empty texts have no spans. Positions count code points from 0, ends are exclusive.
+Repeated rows are searched each by itself. A text is searched whole, in time proportional to its
+length and the number of its matches. Null and empty texts have no spans. Positions count code points from 0, ends are exclusive.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
@@ -55,6 +58,8 @@ KINDS = list(STRICT)
 MAX_TRAINING = 20_000
 MISSED = 0.05
 CONTEXT = 24
+#: Positions are added up in stretches of so many parts of a text.
+STRETCH = 128
 #: A private-use character that marks matches; its own occurrences become another one meanwhile.
 MARK, OTHER = "", ""
 
@@ -65,23 +70,55 @@ def split_at(text: Column, pattern: str, needed: str) -> Column:
     return F.when(text.rlike(needed), F.split(marked, MARK, -1)).otherwise(F.array().cast("array<string>"))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _begins(parts: Column) -> Column:
+    """Where each part begins in the text that the parts make up.
+
+    Lengths are added up within stretches and over whole stretches, as adding them up from the
+    beginning for each part would take forever in a text with very many.
+    """
+    total = lambda lengths: F.aggregate(lengths, F.lit(0), lambda a, b: a + b)
+    count = lambda items: F.ceil(F.size(items) / STRETCH).cast("int")
+
+    def begins(lengths: Column) -> Column:
+        stretches = F.transform(
+            F.sequence(F.lit(0), F.greatest(count(lengths) - 1, F.lit(0))), lambda i: F.slice(lengths, i * STRETCH + 1, F.lit(STRETCH))
+        )
+
+        def within(sums: Column) -> Column:
+            starts = F.transform(sums, lambda _, i: total(F.slice(sums, F.lit(1), i)))
+            return _let(
+                starts,
+                lambda at: F.flatten(
+                    F.transform(
+                        stretches, lambda x, i: F.transform(x, lambda _, j: F.get(at, i) + total(F.slice(x, F.lit(1), j)))
+                    )
+                ),
+            )
+
+        return _let(F.transform(stretches, total), within)
+
+    return _let(F.transform(parts, F.length), begins)
+
+
 def matches(parts: str) -> Column:
-    """``start``, ``end`` and ``value`` of the matches that ``parts`` was cut at."""
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-    starts = F.aggregate(
-        F.col(parts),
-        begin,
-        lambda so_far, part: F.struct(
-            (so_far["at"] + F.length(part)).alias("at"),
-            F.concat(so_far["starts"], F.array(so_far["at"])).alias("starts"),
-        ),
-        lambda done: done["starts"],
-    )
+    """``start``, ``end`` and ``value`` of the matches that ``parts`` was cut at, and the texts ``before`` and ``after``."""
+    part = lambda i: F.coalesce(F.get(parts, i), F.lit(""))
     spans = F.transform(
-        F.arrays_zip(F.col(parts).alias("value"), starts.alias("start")),
+        F.arrays_zip(F.col(parts).alias("value"), _begins(F.col(parts)).alias("start")),
         lambda x, i: F.when(
             i % 2 == 1,
-            F.struct(x["start"].alias("start"), (x["start"] + F.length(x["value"])).alias("end"), x["value"].alias("value")),
+            F.struct(
+                x["start"].alias("start"),
+                (x["start"] + F.length(x["value"])).alias("end"),
+                x["value"].alias("value"),
+                F.right(F.concat(F.right(part(i - 3), F.lit(CONTEXT)), part(i - 2), F.right(part(i - 1), F.lit(CONTEXT))), F.lit(CONTEXT)).alias("before"),
+                F.left(part(i + 1), F.lit(1)).alias("after"),
+            ),
         ),
     )
     return F.filter(spans, lambda x: x.isNotNull())
@@ -125,8 +162,8 @@ def _proposed(number: int, kind: str) -> Column:
             F.lit(number).alias("kind"),
             x["end"].alias("end"),
             x["value"].alias("value"),
-            F.substring("text", F.greatest(x["start"] - CONTEXT, F.lit(0)) + 1, F.least(x["start"], F.lit(CONTEXT))).alias("before"),
-            F.substring("text", x["end"] + 1, F.lit(1)).alias("after"),
+            x["before"].alias("before"),
+            x["after"].alias("after"),
         ),
     )
 
@@ -186,16 +223,17 @@ def likely_spans(found: DataFrame, max_training: int = MAX_TRAINING) -> DataFram
     counts = {row["known"]: row["count"] for row in judged.groupBy("known").count().collect()}
     if len(counts) < 2:
         return spans.where("false").select("doc_id", "start", "kind", "end")
-    sample = stored(judged.where(part < int(1_000_000 * min(1, max_training / sum(counts.values())))), "candidates")
-    held_out = F.pmod(F.xxhash64("start", "doc_id"), F.lit(4)) == 0
-    training = sample.where(~held_out)
+    chosen = part < int(1_000_000 * min(1, max_training / sum(counts.values())))
+    trained = chosen & (F.pmod(F.xxhash64("start", "doc_id"), F.lit(4)) != 0)
+    training = stored(judged.where(trained), "candidates")
     if training.select("known").distinct().count() < 2:
         return spans.where("false").select("doc_id", "start", "kind", "end")
     trees = GBTClassifier(labelCol="known", maxIter=10, maxDepth=4, seed=1).fit(training)
-    score = vector_to_array("probability")[1]
-    least = trees.transform(sample.where(held_out & (F.col("known") == 1))).agg(F.percentile(score, F.lit(MISSED))).first()[0]
-    # Without held-out examples nothing is certain enough.
-    accepted = trees.transform(judged).where((F.col("known") == 0) & (score >= F.lit(1.0 if least is None else max(least, 0.5))))
+    scored = trees.transform(judged.where(~trained | (F.col("known") == 0))).withColumn("score", vector_to_array("probability")[1])
+    scored = stored(scored.select("doc_id", "start", "kind", "end", "known", "score"), "scores")
+    # A kind without confirmed candidates gets no further ones, as nothing is certain enough.
+    least = scored.where("known = 1").groupBy("kind").agg(F.percentile_approx("score", F.lit(MISSED), F.lit(10_000)).alias("least"))
+    accepted = scored.where("known = 0").join(least, "kind").where(F.col("score") >= F.greatest("least", F.lit(0.5)))
     return accepted.select("doc_id", "start", "kind", "end")
 
 

@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small texts made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -218,6 +219,16 @@ def test_languages(spark):
     assert language.identify_languages(docs, nothing).where("lang_pred != 'und'").count() == 0
 
 
+def test_languages_of_one_script_outside_latin(spark):
+    letters = {"ru": "оеаинтсрвлкмдпуяы", "bg": "аеиотнрсвлпкдмзъщ", "zh": "的一是不了人我在有他", "ja": "のにはをたがでてとし"}
+    rng = random.Random(6)
+    words = {lang: ["".join(rng.choices(x, k=4)) for _ in range(40)] for lang, x in letters.items()}  # made up for the test
+    rows = [(i, " ".join(rng.choices(words[lang], k=12)), lang) for i, lang in enumerate(list(letters) * 50)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = language.identify_languages(docs.where("doc_id >= 100"), language.learn_languages(docs.where("doc_id < 100")))
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {i: lang for i, _, lang in rows[100:]}
+
+
 def test_toxicity(spark):
     bad = ["grumblefoot", "snotwaffle", "mudbrain"]  # insults made up for the test
     rng = random.Random(2)
@@ -257,6 +268,16 @@ def test_personal_data(spark):
     assert personal.find_personal_data(table(spark, texts)).count() == 5
 
 
+def test_thousands_of_addresses_in_one_text(spark):
+    text = " ".join(f"10.{i // 65536}.{i // 256 % 256}.{i % 256}" for i in range(50_000))
+    found = personal.search(table(spark, [text])).first()
+    spans = [m.span() for m in re.finditer(r"\S+", text)]
+    assert [(x.start, x.end) for x in found.strict if x.kind == 1] == spans
+    last = [x for x in found.candidates if x.kind == 1][-1]
+    start = spans[-1][0]
+    assert (last.before, last.value, last.after) == (text[start - 24 : start], text[start:], "")
+
+
 def test_empty_table(spark):
     none = table(spark, ["x"]).where("false")
     items = spark.createDataFrame([(1, " ".join(prose(3, 40)))], "item_id bigint, text string")
