@@ -106,7 +106,10 @@ def _begins(parts: Column) -> Column:
 
 
 def matches(parts: str) -> Column:
-    """``start``, ``end`` and ``value`` of the matches that ``parts`` was cut at, and the texts ``before`` and ``after``."""
+    """``start``, ``end`` and ``value`` of the matches that ``parts`` was cut at, and what stands around them.
+
+    ``before`` holds up to ``CONTEXT`` characters, from no further back than the match before; ``after`` one.
+    """
     part = lambda i: F.coalesce(F.get(parts, i), F.lit(""))
     spans = F.transform(
         F.arrays_zip(F.col(parts).alias("value"), _begins(F.col(parts)).alias("start")),

@@ -171,7 +171,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     id, fit the label model and the classifier.
     """
     labels = labels.select("doc_id", "toxic").where("toxic in (0, 1) and doc_id is not null").distinct()
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
+    texts = docs.select("doc_id", "text")
+    # Labels may grow with the documents, so neither side is broadcast: this costs the same share of the input at any size.
+    labelled = texts.join(labels.hint("merge"), "doc_id")
     count, share = labelled.agg(F.count("*"), F.avg("toxic")).first()
     if not 0 < (share or 0) < 1:
         share = share or 0.0
@@ -187,7 +189,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
                 said += np.split(voter[order], np.searchsorted(row[order], np.arange(1, last - first)))
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(said, pa.list_(pa.int64()))], ["toxic", "voters"])
 
-    sample = labelled.where(chosen).select(F.col("toxic").cast("int").alias("toxic"), "text")
+    sample = texts.join(labels.where(chosen), "doc_id").select(F.col("toxic").cast("int").alias("toxic"), "text")
     sample = sample.mapInArrow(vote, "toxic int, voters array<bigint>").toArrow()
     said, toxic = sample["voters"].combine_chunks(), sample["toxic"].to_numpy()
     if not 0 < toxic.sum() < len(toxic):

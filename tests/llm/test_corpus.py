@@ -275,7 +275,8 @@ def test_thousands_of_addresses_in_one_text(spark):
     assert [(x.start, x.end) for x in found.strict if x.kind == 1] == spans
     last = [x for x in found.candidates if x.kind == 1][-1]
     start = spans[-1][0]
-    assert (last.before, last.value, last.after) == (text[start - 24 : start], text[start:], "")
+    assert (last.value, last.after) == (text[start:], "")
+    assert last.before == text[spans[-2][0] - 1 : start]  # the match before and what surrounds it
 
 
 def test_empty_table(spark):
