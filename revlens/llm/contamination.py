@@ -7,9 +7,14 @@ in the document less place in the passage) differ by at most ``k``. Shared
 q-grams are therefore counted in overlapping diagonal bands; bands that reach the
 bound are aligned with the passage, and those within ``k`` edits are reported.
 
+Benchmark items often share their opening, such as an instruction. The bound holds for any
+choice of a passage's q-grams, less one for each left out. So those that many passages
+share are left out as far as the bound allows; the passages found stay the same.
+
 ``k`` is ``max_edits`` times the passage's length, less where the bound would reach
 zero. Passages shorter than ``q`` characters can't be told from chance and are
-passed over, as are null ones; null and empty documents contain nothing.
+passed over, as are null ones; null and empty documents contain nothing. Texts may be of any
+length. Repeated documents are each reported, repeated items once for each document.
 """
 
 from __future__ import annotations
@@ -30,6 +35,12 @@ MAX_EDITS = 0.05
 Q = 12
 #: Bytes of passages that one pass over the documents carries along.
 BLOCK_BYTES = 4 << 20
+#: A q-gram in more passages than this is common.
+COMMON = 8
+#: Shared q-grams that a band needs at least, where common ones are left out.
+LEAST_SHARED = 16
+#: Shared q-grams counted at a time; bounds the memory, not the result.
+AT_ONCE = 1 << 20
 _SLOTS = 22
 _SPACE = 0x20
 _SEPARATES = ~np.isin(np.arange(256), [*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
@@ -61,16 +72,31 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return (grams * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - _SLOTS)
 
 
+def _without_common(grams: np.ndarray, item: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """Which of the sorted q-grams to keep, so that each passage can still do with ``LEAST_SHARED`` of them."""
+    held = np.searchsorted(grams, grams, "right") - np.searchsorted(grams, grams)
+    order = np.lexsort((-held, item))  # the most common ones of each passage first
+    nth = np.arange(len(order)) - np.searchsorted(item[order], item[order])
+    keep = np.ones(len(grams), bool)
+    keep[order] = (held[order] <= COMMON) | (nth >= needed[item[order]] - LEAST_SHARED)
+    return keep
+
+
 @dataclass(frozen=True)
 class PassageIndex:
-    """The q-grams of some passages, sorted, with the passage and place of each."""
+    """The q-grams of some passages, with the passage and place of each.
+
+    ``grams`` has each q-gram once, in order. ``entries`` has one value for each q-gram of each
+    passage, in order, too: the q-gram's number in ``grams`` times the number of passages, plus
+    the passage's number.
+    """
 
     items: list
     texts: list[np.ndarray]
     edits: np.ndarray
     needed: np.ndarray
     grams: np.ndarray
-    item: np.ndarray
+    entries: np.ndarray
     place: np.ndarray
 
     @classmethod
@@ -81,12 +107,32 @@ class PassageIndex:
             texts += [np.trim_zeros(data[a:b] - _SPACE) + _SPACE for a, b in zip(bounds, bounds[1:], strict=False)]
         sizes = np.array([len(x) for x in texts], np.int64)
         edits = np.clip(np.minimum(sizes * max_edits, sizes / Q - 1), 0, None).astype(np.int64)
+        needed = sizes + 1 - Q * (edits + 1)
         grams = [qgrams(x) for x in texts]
         item = np.repeat(np.arange(len(texts)), [len(x) for x in grams])
         place = np.concatenate([np.arange(len(x)) for x in grams] or [item])
         flat = np.concatenate(grams or [np.zeros(0, np.uint64)])
-        order = np.argsort(flat, kind="stable")
-        return cls(items, texts, edits, sizes + 1 - Q * (edits + 1), flat[order], item[order], place[order])
+        order = np.lexsort((item, flat))
+        keep = _without_common(flat[order], item[order], needed)
+        needed = needed - np.bincount(item[order[~keep]], minlength=len(texts))
+        order = order[keep]
+        different, number = np.unique(flat[order], return_inverse=True)
+        return cls(items, texts, edits, needed, different, number * len(texts) + item[order], place[order])
+
+    def shared(self, grams: np.ndarray, first: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """All places of some q-grams (by number) in the passages from ``first`` up to ``end``, a few passages at a time.
+
+        Gives which of ``grams`` it is, the passage and the place in it.
+        """
+        low = np.searchsorted(self.entries, grams * len(self.texts) + first)
+        count = np.searchsorted(self.entries, grams * len(self.texts) + end) - low
+        total = int(count.sum())
+        if total > AT_ONCE and end - first > 1:
+            for half in ((first, (first + end) // 2), ((first + end) // 2, end)):
+                yield from self.shared(grams, *half)
+        elif total:
+            entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(total)
+            yield np.repeat(np.arange(len(grams)), count), self.entries[entry] % len(self.texts), self.place[entry]
 
     def table(self) -> np.ndarray:
         """Whether any q-gram falls into each slot; rules out most of a document at once."""
@@ -118,6 +164,15 @@ def aligned(passage: np.ndarray, text: np.ndarray, low: int, high: int, edits: i
     return (least, max(0, start + low), min(len(text), len(passage) + best + low)) if least <= edits else None
 
 
+def _full_bands(row: np.ndarray, item: np.ndarray, band: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """Row, item and band (as three rows) of each band that holds the shared q-grams its item needs."""
+    # Each place counts in two bands, so that no region is cut.
+    keys = np.concatenate([np.stack([row, item, band]), np.stack([row, item, band - 1])], axis=1)
+    keys = keys[:, np.lexsort(keys[::-1])]
+    edge = np.flatnonzero(np.append(True, (np.diff(keys) != 0).any(axis=0)))
+    return keys[:, edge[np.diff(np.append(edge, keys.shape[1])) >= needed[keys[1, edge]]]]
+
+
 def passages_in(column: pa.Array, index: PassageIndex, table: np.ndarray) -> list[tuple[int, int, int, int, int]]:
     """Row, item, edits, and first and end byte of each passage found: its closest copy in each row."""
     found: dict[tuple[int, int], tuple[int, int, int]] = {}
@@ -125,27 +180,20 @@ def passages_in(column: pa.Array, index: PassageIndex, table: np.ndarray) -> lis
         data, bounds, place = comparable(raw, raw_bounds)
         grams = qgrams(data)
         at = np.flatnonzero(table[_slot(grams)])
-        low = np.searchsorted(index.grams, grams[at])
-        count = np.searchsorted(index.grams, grams[at], "right") - low
-        at, low, count = at[count > 0], low[count > 0], count[count > 0]
-        entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        at = np.repeat(at, count)
-        row, item = np.searchsorted(bounds, at, "right") - 1, index.item[entry]
-        diagonal = at - index.place[entry]
-        step = index.edits[item] + 1
-        band = (diagonal + len(data)) // step  # each place counts in two bands, so that no region is cut
-        keys = np.concatenate([np.stack([row, item, band]), np.stack([row, item, band - 1])], axis=1)
-        order = np.lexsort(keys[::-1])
-        keys = keys[:, order]
-        edge = np.flatnonzero(np.append(True, (np.diff(keys) != 0).any(axis=0))) if keys.size else np.zeros(0, np.int64)
-        enough = np.diff(np.append(edge, keys.shape[1])) >= index.needed[keys[1, edge]]
-        for r, i, b in keys[:, edge[enough]].T.tolist():
-            k = int(index.edits[i])
-            start = b * (k + 1) - len(data) - int(bounds[r])
-            match = aligned(index.texts[i], data[bounds[r] : bounds[r + 1]], start - k, start + 3 * k + 1, k)
-            if match and match < found.get((first + r, i), (k + 1, 0, 0)):
-                begin, end = place[bounds[r] + match[1]], place[bounds[r] + match[2] - 1] + 1
-                found[first + r, i] = (match[0], int(begin - raw_bounds[r]), int(end - raw_bounds[r]))
+        number = np.searchsorted(index.grams, grams[at])
+        known = np.append(index.grams, np.uint64(0))[number] == grams[at]
+        known &= number < len(index.grams)
+        at, number = at[known], number[known]
+        for which, item, start in index.shared(number, 0, len(index.texts)):
+            row = np.searchsorted(bounds, at[which], "right") - 1
+            band = (at[which] - start + len(data)) // (index.edits[item] + 1)
+            for r, i, b in _full_bands(row, item, band, index.needed).T.tolist():
+                k = int(index.edits[i])
+                low = b * (k + 1) - len(data) - int(bounds[r])
+                match = aligned(index.texts[i], data[bounds[r] : bounds[r + 1]], low - k, low + 3 * k + 1, k)
+                if match and match < found.get((first + r, i), (k + 1, 0, 0)):
+                    begin, end = place[bounds[r] + match[1]], place[bounds[r] + match[2] - 1] + 1
+                    found[first + r, i] = (match[0], int(begin - raw_bounds[r]), int(end - raw_bounds[r]))
     return sorted((*key, *value) for key, value in found.items())
 
 

@@ -213,8 +213,8 @@ def repeated_ranges(docs: DataFrame, units: Units, matcher: Callable[..., np.nda
         F.col("doc_id").alias("first_doc"), "span", "offset", F.lit(units.size).alias("length")
     )
     partly = in_shards.union(one_by_one).withColumnRenamed("length", "found")
-    copied = different.select("span", F.col("first.doc_id").alias("first_doc"), "times")
-    whole = spans.select("doc_id", "start", "length", "span").join(copied, "span")
+    copied = different.select("anchor", "span", F.col("first.doc_id").alias("first_doc"), "times")
+    whole = spans.join(copied, ["anchor", "span"])  # together 128 bits, so that no chance match deletes text
     whole = whole.where((F.col("first_doc") < F.col("doc_id")) if only_later else (F.col("times") > 1))
     ranges = whole.select("doc_id", "start", "length").union(
         spans.join(partly, (spans["span"] == partly["span"]) & (spans["doc_id"] == partly["first_doc"])).select(

@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,6 +146,22 @@ def test_benchmark_passages(spark):
     assert [r.doc_id for r in contamination.drop_contaminated(table(spark, texts), items).collect()] == [2, 3, 4, 5]
 
 
+def test_benchmark_items_with_one_opening():
+    """Thousands of made-up items share an instruction that documents quote, too."""
+    opening = "read the question below and choose the one answer that fits it best "
+    items = [opening + " ".join(prose(i, 30, 5000)) for i in range(3000)]
+    texts = [f"{opening} {' '.join(prose(9000 + i, 80, 5000))}" for i in range(60)] + [f"so {items[7]} end", items[2500].upper()]
+    tracemalloc.start()
+    index = contamination.PassageIndex.of(list(range(len(items))), pa.array(items), 0.05)
+    tracemalloc.reset_peak()
+    before = tracemalloc.get_traced_memory()[0]
+    found = contamination.passages_in(pa.array(texts), index, index.table())
+    used = tracemalloc.get_traced_memory()[1] - before
+    tracemalloc.stop()
+    assert [x[:3] for x in found] == [(60, 7, 0), (61, 2500, 0)]
+    assert used < 200 << 20
+
+
 def test_mix_reaches_targets_and_repeats_the_words_it_names(spark):
     docs = table(spark, [" ".join(prose(i, 37 * i)) for i in range(40)], source="a")
     docs = docs.union(table(spark, [" ".join(prose(i, 50)) for i in range(9)], source=None).withColumn("doc_id", F.col("doc_id") + 100))
