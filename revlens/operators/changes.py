@@ -7,8 +7,9 @@ applied twice changes nothing; and its cost follows the changes, not the table.
 Readers merge the two: the newest change of a review wins, whatever order changes
 arrived in, and reviews without changes come straight from the base.
 
-When the log has grown to the size of the base, start a new table from
-:func:`current_reviews`.
+When the log has grown large, :func:`compact_review_table` writes a smaller copy of the
+table. It keeps each review's newest change, deletes included, with its time of delivery,
+so that an older change that arrives later still changes nothing.
 """
 
 from __future__ import annotations
@@ -63,6 +64,20 @@ def current_reviews(spark: SparkSession, path: str) -> DataFrame:
     return merge(stored_base(spark, path), stored_changes(spark, path))
 
 
+def compact_review_table(spark: SparkSession, path: str, new_path: str) -> None:
+    """Write the review table at ``path`` to ``new_path`` with one row per review.
+
+    Both tables give the same reviews, now and after any further changes.
+    """
+    log = stored_changes(spark, path)
+    newest = log.groupBy("review_id").agg(
+        F.max_by(F.struct(*log.columns), F.struct("delivered_at", "change_id")).alias("newest")
+    )
+    newest.select("newest.*").write.parquet(f"{new_path}/changes")
+    unchanged = stored_base(spark, path).join(log.select("review_id").distinct(), "review_id", "left_anti")
+    unchanged.select(*REVIEW_COLUMNS).write.parquet(f"{new_path}/base")
+
+
 def merge_deliveries(raw: DataFrame, deliveries: DataFrame, path: str) -> DataFrame:
     """Load ``raw`` as the review table at ``path``, apply ``deliveries``, return the current reviews."""
     init_review_table(raw, path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import standardize_words, strip_ws
@@ -148,14 +148,19 @@ def complaint_words_by_category(
     )
 
 
-def ingredient_ratings(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per ingredient: the reviewed products that contain it, their reviews and mean rating.
+def ingredient_names(column: str) -> Column:
+    """The ingredients in a list, in lower case; some may be empty.
 
     Ingredients are separated by a comma and white space, or begin with a hyphen as in
     a bulleted list, so the commas and hyphens inside chemical names split nothing.
     """
-    full_list = F.regexp_replace(strip_ws("ingredients"), r"\.\z", "")
-    names = F.transform(F.split(full_list, r",(?=\s)|(?<!\S)-"), lambda name: F.lower(strip_ws(name)))
+    full_list = F.regexp_replace(strip_ws(column), r"\.\z", "")
+    return F.transform(F.split(full_list, r",(?=\s)|(?<!\S)-"), lambda name: F.lower(strip_ws(name)))
+
+
+def ingredient_ratings(catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per ingredient: the reviewed products that contain it, their reviews and mean rating."""
+    names = ingredient_names("ingredients")
     products = catalogue.groupBy("product_id").agg(F.min("ingredients").alias("ingredients"))
     return (
         products.join(review_stats(reviews), "product_id")

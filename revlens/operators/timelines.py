@@ -152,3 +152,21 @@ def rating_shift_points(catalogue: DataFrame, given: DataFrame, penalty: float =
     )
     before = F.lag("avg_rating").over(Window.partitionBy("product_id").orderBy("period"))
     return found.withColumn("rating_change", F.col("avg_rating") - before)
+
+
+def reviewer_retention(reviews: DataFrame) -> DataFrame:
+    """Of the people who first reviewed in a month, how many reviewed again in each later month."""
+    dated = reviews.where("author_id is not null and submission_time is not null")
+    months = dated.select("author_id", F.trunc("submission_time", "month").alias("month")).distinct()
+    first_month = F.min("month").over(Window.partitionBy("author_id"))
+    later = F.months_between("month", "first_month").cast("int").alias("months_later")
+    active = months.withColumn("first_month", first_month).groupBy("first_month", later).agg(F.count("*").alias("active_reviewers"))
+    # Everyone is active in their first month, the largest of its counts.
+    cohort_size = F.max("active_reviewers").over(Window.partitionBy("first_month"))
+    return active.select(
+        "first_month",
+        "months_later",
+        cohort_size.alias("cohort_size"),
+        "active_reviewers",
+        (F.col("active_reviewers") / cohort_size).alias("retention"),
+    )

@@ -11,10 +11,12 @@ steps start from files instead of recomputing the cleaning.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import approx, joins, merchandising, metrics, search, windows
+from revlens.operators import approx, dashboard, joins, merchandising, metrics, search, windows
 from revlens.operators.cleaning import clean_reviews as clean
 from revlens.operators.cleaning import drop_empty_rows
 from revlens.operators.cleaning import load_catalogue as type_catalogue
@@ -88,6 +90,35 @@ def append_joined_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return append_joined(catalogue(spark, tables_dir), reviews(spark, tables_dir), f"{out}/joined_csv")
 
 
+def publish_dashboard(products: DataFrame, reviews_df: DataFrame, mean: float | None, out: str) -> DataFrame:
+    """Store the dashboard's fact, product, reviewer and date tables; return the facts.
+
+    ``products`` has one row per product; ``reviews_df`` are clean reviews without imputed
+    ratings. The tables go to a new folder. Only when every fact has found its partners
+    does ``published`` name that folder, so a dashboard never sees half a load.
+    """
+    load = f"{out}/load-{uuid.uuid4().hex}"
+    facts = store(dashboard.review_facts(reviews_df, products, mean), f"{load}/facts")
+    tables = {
+        "product_id": store(dashboard.product_table(products), f"{load}/products"),
+        "author_id": store(dashboard.reviewer_table(reviews_df), f"{load}/reviewers"),
+        "review_date": store(dashboard.date_table(facts), f"{load}/dates"),
+    }
+    for key, table in tables.items():
+        dashboard.check_partners(facts, table, key)
+    write_parquet(facts.sparkSession.range(1).select(F.lit(load).alias("folder")), f"{out}/published")
+    return facts
+
+
+def dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build, check and publish the tables behind the review dashboard."""
+    tidy = merchandising.clean_catalogue(catalogue(spark, tables_dir), brands(spark, tables_dir))
+    mean = metrics.mean_rating(raw_reviews(spark, tables_dir)).first()[0]
+    return publish_dashboard(
+        tidy, reviews(spark, tables_dir, impute=False), mean, output_dir(spark, "dashboard_tables")
+    )
+
+
 #: What the search report looks for unless told otherwise.
 SEARCHES = ("broke me out", "strong smell", "dry sensitive skin")
 

@@ -489,6 +489,21 @@ FROM bursts b JOIN dated d ON d.product_id = b.product_id AND d.day BETWEEN burs
 GROUP BY b.product_id, burst_start, burst_end, peak
 """
 
+REVIEWER_RETENTION = PREPARED + r"""
+, months AS (
+  SELECT DISTINCT author_id, date_trunc('month', submission_time) AS month
+  FROM clean WHERE author_id IS NOT NULL AND submission_time IS NOT NULL
+),
+firsts AS (SELECT author_id, min(month) AS first_month FROM months GROUP BY author_id),
+sizes AS (SELECT first_month, count(*) AS cohort_size FROM firsts GROUP BY first_month)
+SELECT first_month::DATE AS first_month, date_diff('month', first_month, month)::INTEGER AS months_later,
+       any_value(cohort_size) AS cohort_size, count(*) AS active_reviewers,
+       count(*) / any_value(cohort_size) AS retention
+FROM months JOIN firsts USING (author_id) JOIN sizes USING (first_month)
+GROUP BY first_month, month
+"""
+
+
 BY_QUERY = {
     "product_summary": PRODUCT_SUMMARY,
     "review_row_count": REVIEW_ROW_COUNT,
@@ -551,4 +566,5 @@ BY_QUERY = {
     "type_conformance": TYPE_CONFORMANCE,
     "price_at_review": PRICE_AT_REVIEW,
     "review_bursts": REVIEW_BURSTS,
+    "reviewer_retention": REVIEWER_RETENTION,
 }

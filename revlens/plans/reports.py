@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import (
+    alternatives,
     approx,
     cleaning,
     co_reviews,
+    fair_ratings,
     joins,
     layout,
     merchandising,
@@ -399,6 +401,17 @@ def ingredient_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merchandising.ingredient_ratings(catalogue(spark, tables_dir), reviews(spark, tables_dir))
 
 
+def cheaper_alternatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product, the cheaper one in its category with the most similar ingredients."""
+    tidy = merchandising.clean_catalogue(catalogue(spark, tables_dir), brands(spark, tables_dir))
+    return alternatives.cheaper_alternatives(tidy)
+
+
+def fair_product_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean product ratings corrected for lenient and harsh reviewers."""
+    return fair_ratings.fair_product_ratings(catalogue(spark, tables_dir), reviews(spark, tables_dir, impute=False))
+
+
 # Products and reviewers over time.
 
 
@@ -417,6 +430,11 @@ def rating_shift_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timelines.rating_shift_points(catalogue(spark, tables_dir), reviews(spark, tables_dir, impute=False))
 
 
+def reviewer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each month's new reviewers review again in later months."""
+    return timelines.reviewer_retention(reviews(spark, tables_dir))
+
+
 def products_reviewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sets of products that the same people review, and how strongly some point to another."""
     return co_reviews.products_reviewed_together(catalogue(spark, tables_dir), reviews(spark, tables_dir))

@@ -110,6 +110,12 @@ def write_partitioned(df: DataFrame, path: str, by: str = "product_name") -> Non
     df.repartition(by).write.mode("overwrite").partitionBy(by).parquet(path)
 
 
+def write_days(df: DataFrame, path: str, by: str) -> None:
+    """Store ``df`` with one folder per day in ``by``; days that ``df`` doesn't have keep their files."""
+    writer = df.repartition(by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(by).parquet(path)
+
+
 def append_csv(df: DataFrame, path: str) -> str:
     """Append ``df`` to the CSV folder ``path`` and return the folder this run added.
 

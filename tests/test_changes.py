@@ -7,7 +7,7 @@ from revlens.operators import changes
 from revlens.operators.summary_refresh import rating_counters, summary_from_counters
 from revlens.operators.cleaning import clean_reviews, load_catalogue
 from revlens.operators.metrics import product_summary
-from revlens.plans.deliveries import SummaryRefresher
+from revlens.plans.deliveries import SummaryRefresher, publish_product_changes
 from revlens.sources.tables import DELIVERY_SCHEMA, REVIEW_SCHEMA
 
 from fixtures import golden_products
@@ -114,3 +114,60 @@ def test_history_keeps_every_version(spark, tmp_dir):
     current = history.where("is_current").select(*REVIEW_SCHEMA.fieldNames())
     merged = changes.merge_deliveries(base, feed, os.path.join(tmp_dir, "t"))
     assert sorted(map(repr, current.collect())) == sorted(map(repr, merged.collect()))
+
+
+def test_compaction_keeps_delivery_times_and_deletions(spark, tmp_dir):
+    base, feed = frames(spark)
+    path, small = os.path.join(tmp_dir, "full"), os.path.join(tmp_dir, "small")
+    before = state(changes.merge_deliveries(base, feed, path))
+    changes.compact_review_table(spark, path, small)
+    assert state(changes.current_reviews(spark, small)) == before
+    assert changes.stored_base(spark, small).count() == 1 and changes.stored_changes(spark, small).count() == 4
+    # Made-up changes that arrive last but are older than what the table has.
+    late = [change(7, 2, "upsert", 1, 1), change(8, 10, "upsert", 2, 1, "5"), change(9, 3, "upsert", 1, 1, "2")]
+    for table in (path, small):
+        changes.apply_changes(table, spark.createDataFrame(late, DELIVERY_SCHEMA))
+    found = {r.review_id: r.rating for r in changes.current_reviews(spark, small).collect()}
+    assert found == {1: "3", 3: "2", 10: "1"}
+    assert state(changes.current_reviews(spark, small)) == state(changes.current_reviews(spark, path))
+
+
+def ratings(summary):
+    return {r.product_id: (round(r.avg_rating, 9), r.total_reviews) for r in summary.collect()}
+
+
+def test_refresh_goes_on_in_a_new_process_and_after_a_failure(spark, tmp_dir, monkeypatch):
+    base, feed = frames(spark)
+    catalogue = load_catalogue(golden_products(spark))
+    whole = SummaryRefresher(catalogue, os.path.join(tmp_dir, "whole"))
+    whole.start(base)
+    expected = ratings(whole.apply(feed))
+    out = os.path.join(tmp_dir, "daily")
+    SummaryRefresher(catalogue, out).start(base)
+    SummaryRefresher(catalogue, out).apply(feed.where("day(delivered_at) = 1"))
+    broken = SummaryRefresher(catalogue, out)
+    monkeypatch.setattr(broken, "_publish", lambda counters: 1 / 0)
+    try:
+        broken.apply(feed.where("day(delivered_at) = 2"))
+    except ZeroDivisionError:
+        pass
+    SummaryRefresher(catalogue, out).apply(feed.where("day(delivered_at) = 2"))
+    assert ratings(SummaryRefresher(catalogue, out).apply(feed.where("day(delivered_at) = 3"))) == expected
+
+
+def test_daily_product_changes(spark, tmp_dir):
+    base, feed = frames(spark)
+    catalogue = load_catalogue(golden_products(spark))
+    history = changes.review_history(base, feed.where("review_id != 3"))
+    for _ in range(2):  # publishing again leaves the same rows
+        stored = publish_product_changes(catalogue, history, os.path.join(tmp_dir, "days"))
+    found = sorted((r.delivery_day.day, r.product_id, r.action, r.avg_rating, r.total_reviews) for r in stored.collect())
+    assert found == [
+        (1, "sku1", "upsert", 3.5, 3), (1, "sku2", "upsert", 2.0, 1),
+        (2, "sku1", "upsert", 3.0, 2), (2, "sku2", "upsert", 5.0, 1),
+        (3, "sku2", "upsert", 1.0, 1),
+    ]
+    gone = feed.where("change_id = 2").union(spark.createDataFrame([change(9, 10, "delete", 4, 1)], DELIVERY_SCHEMA))
+    publish_product_changes(catalogue, changes.review_history(base, gone).where("review_id = 10"), os.path.join(tmp_dir, "days"))
+    last = spark.read.parquet(os.path.join(tmp_dir, "days")).where("delivery_day >= '2024-01-03'").collect()
+    assert sorted((r.delivery_day.day, r.action, r.avg_rating, r.total_reviews) for r in last) == [(3, "upsert", 1.0, 1), (4, "delete", None, 0)]
