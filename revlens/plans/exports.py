@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import approx, dashboard, joins, merchandising, metrics, search, windows
+from revlens.operators import approx, dashboard, joins, merchandising, metrics, search, topics, windows
 from revlens.operators.cleaning import clean_reviews as clean
 from revlens.operators.cleaning import drop_empty_rows
 from revlens.operators.cleaning import load_catalogue as type_catalogue
@@ -137,6 +137,15 @@ def reviewers_in_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.reviewers_in_periods(daily, approx.calendar_periods(daily))
 
 
+def review_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn the themes of the review texts; store the words that mark each, and return every review's main theme."""
+    out = output_dir(spark, "review_topics")
+    texts = store(topics.review_words(reviews(spark, tables_dir, blank_text=None)), f"{out}/words")
+    by_review, words = topics.learn_topics(texts)
+    write_parquet(words, f"{out}/topic_words")
+    return store(by_review, f"{out}/review_topics")
+
+
 def _row_count(df: DataFrame):
     return df.select(F.count(F.lit(1))).scalar()
 

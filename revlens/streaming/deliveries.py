@@ -20,6 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from revlens.functions import parse_lenient_date
 from revlens.operators import changes as change_ops
+from revlens.operators import rating_alerts
 from revlens.sources.tables import DELIVERY_SCHEMA
 
 # Days an eligible change's submission date may trail the newest one already
@@ -134,3 +135,17 @@ def stream_review_deliveries(
     feed = read_changes(spark, source, files_per_batch)
     run_available(feed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint))
     return change_ops.current_reviews(spark, table)
+
+
+def stream_rating_drop_alerts(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Alerts for products whose newest ratings fell well below their usual level, as of the latest delivery.
+
+    The stream appends what the alerts need of each change to ``sink``, each change exactly
+    once across restarts. A change that comes late can open or close alerts of the past, so
+    they are worked out from the stored changes and don't depend on how the feed is cut.
+    """
+    rated = rating_alerts.rated_changes(distinct_changes(read_changes(spark, source, files_per_batch)))
+    run_available(rated.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink))
+    return rating_alerts.rating_drop_alerts(spark.read.schema(rated.schema).parquet(sink))
