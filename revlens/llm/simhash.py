@@ -3,19 +3,22 @@
 A text's fingerprint has a bit set where over half of its word shingles' hashes
 have it. Fingerprints are compared exactly, with exclusive-or and bit counts over
 whole tiles of them. Two fingerprints that differ in at most ``radius`` bits agree
-in at least one of ``radius + 1`` bit blocks, so tiles are formed within each block
-value. A value shared by many fingerprints is cut into several tiles by bit
-count; pairs of tiles whose counts differ by more than the radius are skipped, and
-the others are spread over tasks.
+in at least two of ``radius + 2`` bit blocks, so tiles are formed within each value of
+each two blocks. With a radius of 3 a value has 25 or 26 bits, so billions of different
+fingerprints still meet few others by chance. A value shared by many fingerprints is
+cut into several tiles by bit count; pairs of tiles whose counts differ by more than
+the radius are skipped, and the others are spread over tasks.
 
 Equal fingerprints are compared once, so copies cost nothing further. A null or
-empty text has the fingerprint 0 and is linked like any other.
+empty text has the fingerprint 0 and is linked like any other. Texts of any length are
+read whole. Every row gets a result; different texts under one ``doc_id`` may join their
+groups, as groups are named by it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -109,17 +112,23 @@ def _compare_tiles(radius: int):
     return compare
 
 
+def block_masks(radius: int) -> list[int]:
+    """Bit masks (signed) of each two of ``radius + 2`` blocks; close fingerprints agree under at least one."""
+    edges = [64 * i // (radius + 2) for i in range(radius + 3)]
+    blocks = [(1 << end) - (1 << start) for start, end in pairwise(edges)]
+    masks = [a | b for a, b in combinations(blocks, 2)]
+    return [x - (1 << 64) if x >> 63 else x for x in masks]
+
+
 def close_links(nodes: DataFrame, radius: int = RADIUS, tile: int = TILE) -> DataFrame:
     """Links ``a``, ``b`` between nodes whose fingerprints differ in at most ``radius`` bits.
 
     ``nodes`` has one row per different fingerprint: ``node`` and ``fingerprint``.
     The links join the same groups as all such pairs would.
     """
-    width = 64 // (radius + 1)
-    values = [F.shiftrightunsigned("fingerprint", i * width) for i in range(radius + 1)]
-    values = [x.bitwiseAND((1 << width) - 1) for x in values[:-1]] + values[-1:]
-    keyed = nodes.select("node", "fingerprint", F.posexplode(F.array(*values)).alias("block", "value"))
-    crowded = keyed.groupBy("block", "value").count().where(F.col("count") > tile)
+    values = [F.col("fingerprint").bitwiseAND(F.lit(mask).cast("bigint")) for mask in block_masks(radius)]
+    keyed = nodes.select("node", "fingerprint", F.posexplode(F.array(*values)).alias("blocks", "value"))
+    crowded = keyed.groupBy("blocks", "value").count().where(F.col("count") > tile)
     parts = F.ceil(F.col("count") / tile).cast("int")
     ones = F.bit_count("fingerprint")
     own = ones * parts + F.pmod(F.xxhash64("fingerprint"), parts)
@@ -127,9 +136,9 @@ def close_links(nodes: DataFrame, radius: int = RADIUS, tile: int = TILE) -> Dat
     pairs = F.transform(others, lambda x: F.struct(F.least(x, own).alias("a"), F.greatest(x, own).alias("b")))
     alone = F.array(F.struct(F.lit(0).cast("bigint").alias("a"), F.lit(0).cast("bigint").alias("b")))
     return (
-        keyed.join(crowded, ["block", "value"], "left")
+        keyed.join(crowded, ["blocks", "value"], "left")
         .withColumn("pair", F.explode(F.when(F.col("count").isNull(), alone).otherwise(pairs)))
-        .select("node", "fingerprint", F.xxhash64("block", "value", "pair").alias("tile"))
+        .select("node", "fingerprint", F.xxhash64("blocks", "value", "pair").alias("tile"))
         .repartition("tile")
         .sortWithinPartitions("tile", "node")
         .mapInArrow(_compare_tiles(radius), "a bigint, b bigint")

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from revlens.llm import contamination, language, lines, mixing, passages, personal, quality, simhash, toxicity
@@ -124,6 +125,24 @@ def test_close_fingerprints(spark, tile):
     assert found == {i: g for i, g in enumerate(group) if g != i}
 
 
+@pytest.mark.parametrize("radius", [0, 1, 3, 6])
+def test_close_fingerprints_agree_in_two_blocks(radius):
+    rng = random.Random(radius)
+    masks = simhash.block_masks(radius)
+    for _ in range(2000):
+        differing = sum(1 << bit for bit in rng.sample(range(64), radius))
+        assert any(not differing & mask for mask in masks)
+
+
+def test_fingerprint_bits_are_majorities():
+    for text in ["One two THREE four", "a b", "word " * 70_000, "É é\u00a0x y z", "", None, " \n"]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda x: x[0].lower(), text or ""))
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(x.encode(), 42) for x in shingles]
+        bits = [2 * sum(h >> bit & 1 for h in hashes) > len(hashes) for bit in range(64)]
+        assert simhash.fingerprint(text) == sum(1 << bit for bit in range(64) if bits[bit])
+
+
 def test_near_duplicates_keep_one_of_each_group(spark):
     text = " ".join(prose(1, 400))
     texts = [text, text.upper(), text + " more", " ".join(prose(2, 400)), None, "", "two words"]
