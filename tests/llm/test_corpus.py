@@ -38,11 +38,11 @@ def copied_texts():
 def kept_words(texts, size=50):
     seen, out = set(), []
     for text in texts:
-        words = (text or "").split()
+        words = (text or "").encode().split()
         runs = [tuple(words[i : i + size]) for i in range(len(words) - size + 1)]
         gone = {j for i, run in enumerate(runs) if run in seen for j in range(i, i + size)}
         seen.update(runs)
-        out.append(" ".join(w for j, w in enumerate(words) if j not in gone).encode())
+        out.append(b" ".join(w for j, w in enumerate(words) if j not in gone))
     return out
 
 
