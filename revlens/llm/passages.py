@@ -10,6 +10,9 @@ Details are compared in shards: all spans of an anchor are in one, which a match
 searches. An anchor whose different spans hold more than ``Units.most`` units, such as a
 common phrase in ever new surroundings, would overload a shard's memory; its runs are
 spread by their own hashes instead and compared one by one.
+
+Each ``doc_id`` must stand for one text. A row that is stored twice gets two equal results: its words
+aren't repeats of themselves, its bytes are. A null or empty text has no units and keeps none.
 """
 
 from __future__ import annotations

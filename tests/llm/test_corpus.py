@@ -67,6 +67,18 @@ def test_repeated_passages(spark, copied_texts, most):
     assert [found[i] for i in range(len(copied_texts))] == kept_bytes(copied_texts)
 
 
+def test_passages_of_rows_stored_twice(spark):
+    text = " ".join(prose(1, 90))
+    once = table(spark, [text, text, None, ""])
+    docs = once.union(once.where("doc_id != 1"))
+    kept = lambda df: sorted((r.doc_id, bytes(r.kept).decode()) for r in df.collect())
+    none = [(1, ""), (2, ""), (2, ""), (3, ""), (3, "")]
+    assert kept(passages.drop_repeated_passages(docs)) == [(0, text), (0, text), *none]
+    assert kept(passages.drop_repeated_bytes(docs)) == [(0, ""), (0, ""), *none]
+    alone = once.where("doc_id = 0")
+    assert kept(passages.drop_repeated_bytes(alone.union(alone))) == [(0, ""), (0, "")]
+
+
 def test_repeated_lines(spark):
     texts = ["a\nb\nc\nd", "x\nb\n\nc\ny", "c\nd", "b", None, "", "q\nr\nq\nr", "c\nd\r"]
     kept = {r.doc_id: r.text for r in lines.drop_repeated_lines(table(spark, texts)).collect()}
