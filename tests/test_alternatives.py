@@ -2,7 +2,7 @@
 
 import random
 
-from revlens.operators.alternatives import cheaper_alternatives
+from revlens.operators.alternatives import cheaper_alternatives, meeting_keys
 
 SCHEMA = "product_id string, price_usd double, primary_category string, ingredients string"
 
@@ -45,3 +45,11 @@ def test_cheaper_alternatives(spark):
     assert {r.product_id: tuple(r)[1:] for r in found} == expected
     assert len(found) == len(expected)
     assert cheaper_alternatives(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_few_sets_meet_when_all_are_mixed_from_the_same_ingredients(spark):
+    rng = random.Random(6)
+    rows = [(f"s{i:04d}", "Makeup", rng.sample([f"item {j}" for j in range(30)], rng.randrange(10, 19))) for i in range(2000)]
+    keys = meeting_keys(spark.createDataFrame(rows, "set_id string, category string, items array<string>"), 0.8)
+    met = sum(r["count"] * (r["count"] - 1) // 2 for r in keys.groupBy("apart", "key").count().collect())
+    assert met < len(rows) ** 2 // 2 / 20
