@@ -1,12 +1,12 @@
 """Word search over review texts from a stored index.
 
-The index lists, for every word, the reviews that contain it. It is stored in folders by
+The index lists, for every word, the reviews that contain it, once per occurrence. It is stored in folders by
 word, so a search reads only the lists of its own words, however many reviews there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 64
@@ -24,19 +24,22 @@ def _bucket(word: str) -> Column:
 def build_review_index(reviews: DataFrame, path: str) -> None:
     """Store the index of ``reviews`` under ``path``, replacing an earlier one.
 
-    Reviews without text don't count; reviews without an id couldn't be named in a result and
-    are left out, too. A word that is in every third review is spread over many files.
+    ``reviews`` has each review once. Reviews without text don't count; reviews without an id
+    couldn't be named in a result and are left out, too. Every task stores the words of its
+    own reviews in order, so texts are read once and the long list of all words is never shuffled.
     """
     texts = reviews.where("review_text is not null and review_id is not null")
     texts = texts.select("review_id", "product_id", words("review_text").alias("words"))
     length = F.size("words")
-    texts.agg(F.count("*").alias("reviews"), F.avg(length).alias("mean_length")).write.mode("overwrite").parquet(f"{path}/totals")
+    totals = Observation()
+    texts = texts.observe(totals, F.count(F.lit(1)).alias("reviews"), F.avg(length).alias("mean_length"))
+
     found = texts.select("review_id", "product_id", length.alias("length"), F.explode("words").alias("word"))
-    found = found.groupBy("word", "review_id", "product_id", "length").agg(F.count("*").alias("times"))
-    found = found.withColumn("bucket", _bucket("word"))
-    order = ["bucket", "word", "review_id"]
-    found = found.repartitionByRange(*order).sortWithinPartitions(*order)
+    found = found.withColumn("bucket", _bucket("word")).sortWithinPartitions("bucket", "word", "review_id")
     found.write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/words")
+    row = [(totals.get["reviews"], totals.get["mean_length"])]
+    stored = reviews.sparkSession.createDataFrame(row, "reviews long, mean_length double")
+    stored.write.mode("overwrite").parquet(f"{path}/totals")
 
 
 def search_reviews(spark: SparkSession, path: str, searches: list[str], n: int = 20) -> DataFrame:
@@ -51,6 +54,7 @@ def search_reviews(spark: SparkSession, path: str, searches: list[str], n: int =
     totals = spark.read.parquet(f"{path}/totals").first()
     lists = spark.read.parquet(f"{path}/words")
     lists = lists.where(F.col("bucket").isin([r.bucket for r in sought]) & F.col("word").isin([r.word for r in sought]))
+    lists = lists.groupBy("word", "review_id", "product_id", "length").agg(F.count("*").alias("times"))
 
     held = lists.groupBy("word").agg(F.count("*").alias("held"))
     rarity = F.log(1 + (totals.reviews - F.col("held") + 0.5) / (F.col("held") + 0.5))

@@ -41,3 +41,17 @@ def test_search_reads_only_its_words(spark, tmp_dir):
     search.build_review_index(reviews, tmp_dir)
     plan = search.search_reviews(spark, tmp_dir, ["few"])._jdf.queryExecution().toString()
     assert "PartitionFilters: [isnotnull(bucket" in plan and "EqualTo(word,few)" in plan
+
+
+def test_texts_are_read_once_to_build_the_index(spark, tmp_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, "p", f"made up text {i}") for i in range(20)]
+    reviews = spark.createDataFrame(rows, "review_id bigint, product_id string, review_text string")
+    search.build_review_index(reviews.mapInArrow(counted, reviews.schema), tmp_dir)
+    assert read.value == len(rows)
