@@ -49,6 +49,10 @@ LOSSLESS_CSV_READ = {
 }
 
 
+# Text may span lines, so one task reads a whole CSV file; this keeps files small enough for that.
+RECORDS_PER_CSV_FILE = 50_000
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for stored intermediate data and job outputs.
 
@@ -126,7 +130,8 @@ def append_csv(df: DataFrame, path: str) -> str:
     """
     load_id = uuid.uuid4().hex
     target = f"{path.rstrip('/')}/load_id={load_id}"
-    df.write.mode("append").options(**LOSSLESS_CSV_WRITE).csv(target)
+    writer = df.write.mode("append").options(**LOSSLESS_CSV_WRITE)
+    writer.option("maxRecordsPerFile", RECORDS_PER_CSV_FILE).csv(target)
     return target
 
 

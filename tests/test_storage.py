@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.plans.ingest import read_reviews_csv
+from revlens.sources import storage
 from revlens.sources.storage import append_csv, read_csv_lossless, read_parquet, write_parquet, write_partitioned
 from revlens.sources.tables import REVIEW_SCHEMA
 
@@ -67,3 +68,10 @@ def test_csv_with_another_header_is_refused(spark, tmp_dir):
     added = append_csv(golden_reviews(spark).withColumnRenamed("rating", "stars"), os.path.join(tmp_dir, "out"))
     with pytest.raises(Exception, match="(?i)header"):
         read_reviews_csv(spark, added).collect()
+
+
+def test_csv_files_hold_a_bounded_number_of_records(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(storage, "RECORDS_PER_CSV_FILE", 4)
+    df = spark.range(20).coalesce(1)
+    back = read_csv_lossless(spark, append_csv(df, tmp_dir), df.schema)
+    assert len(back.inputFiles()) == 5 and sorted(back.collect()) == sorted(df.collect())
