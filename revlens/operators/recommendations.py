@@ -23,8 +23,9 @@ BRAND_PRIOR = 500.0
 
 def recommend_products(reviews: DataFrame, n: int = 10, brand_prior: float = BRAND_PRIOR) -> DataFrame:
     """The ``n`` best new products for each reviewer of three or more, whose latest pick is held out."""
-    picks = latest_review_per_author_product(reviews).select(
-        "author_id", "product_id", "brand_name", "review_id", "submission_time"
+    # The latest review is kept as a whole row, so the texts are left out before.
+    picks = latest_review_per_author_product(
+        reviews.select("author_id", "product_id", "brand_name", "review_id", "submission_time")
     )
     train, held_out = split_latest(picks)
     products = train.groupBy("product_id").agg(

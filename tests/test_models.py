@@ -3,6 +3,7 @@
 import random
 
 from revlens.operators import models
+from revlens.operators.recommendations import recommend_products
 
 
 def test_recommendations_are_learned_from_text(spark):
@@ -15,3 +16,14 @@ def test_recommendations_are_learned_from_text(spark):
     assert set(found) == {*range(0, 200, 5), 1005, 1010}  # a fifth is held out; unanswered reviews are left out
     assert all(r.predicted == r.label for r in found.values())
     assert all((r.probability > 0.5) == (r.predicted == 1) for r in found.values())
+
+
+def test_recommendations_leave_the_review_texts_unread(spark, tmp_dir):
+    texts = "concat('made up text ', id) as review_text"
+    rows = spark.range(30).selectExpr(
+        "id as review_id", "cast(id % 5 as string) as author_id", "cast(id as string) as product_id",
+        "'b' as brand_name", "date'2024-01-01' as submission_time", texts,
+    )
+    rows.write.parquet(f"{tmp_dir}/reviews")
+    found = recommend_products(spark.read.parquet(f"{tmp_dir}/reviews"))
+    assert "review_text" not in found._jdf.queryExecution().executedPlan().toString()
