@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.operators.joins import matched_reviews
@@ -64,6 +64,12 @@ def products_reviewed_together(
     )
 
 
+def products_of_either(pairs: DataFrame, popular: DataFrame) -> DataFrame:
+    """``a``, ``b`` and each ``product_id`` that ``popular`` has for one of them, twice if it has it for both."""
+    ways = [pairs.join(popular.withColumnRenamed("author_id", name), name) for name in ("a", "b")]
+    return ways[0].unionByName(ways[1])
+
+
 def reviewer_links(visits: DataFrame, min_products: int, max_days: int) -> DataFrame:
     """Pairs of reviewers (``a`` before ``b``) who reviewed enough products within days of each other.
 
@@ -71,27 +77,40 @@ def reviewer_links(visits: DataFrame, min_products: int, max_days: int) -> DataF
     Of the products that link two people, the least popular one is never among the
     ``min_products - 1`` most popular ones that either of them reviewed. So pairs are sought only
     where both have a product beyond those. That leaves out nobody, but spares the pairs of
-    people who merely bought the same bestsellers.
+    people who merely bought the same bestsellers. What else a pair can have in common are the
+    few most popular products of either, so nobody's whole list is compared with others.
     """
     products = visits.groupBy("product_id").agg(F.count_distinct("author_id").alias("popularity"))
-    pairs = visits.select("author_id", "product_id").distinct().join(products, "product_id")
-    popular_first = Window.partitionBy("author_id").orderBy(F.col("popularity").desc(), "product_id")
-    beyond = pairs.withColumn("place", F.row_number().over(popular_first)).where(F.col("place") >= min_products)
-    rare = visits.join(beyond.select("author_id", "product_id"), ["author_id", "product_id"])
+    person = Window.partitionBy("author_id")
+    place = F.dense_rank().over(person.orderBy(F.col("popularity").desc(), "product_id"))
+    placed = visits.join(products, "product_id").withColumns({"place": place, "visits": F.count("*").over(person)})
+    placed = checkpointed(placed.select("author_id", "product_id", "day", "place", "visits"))
 
     # Days at most max_days apart lie in the same span or in neighbouring ones.
     span = F.floor(F.col("day") / (max_days + 1))
-    left = rare.select("product_id", span.alias("span"), F.col("author_id").alias("a"), F.col("day").alias("day_a"))
-    right = rare.select(
-        "product_id", F.explode(F.array(span - 1, span, span + 1)).alias("span"), F.col("author_id").alias("b"), F.col("day").alias("day_b")
-    )
     near = F.abs(F.col("day_a") - F.col("day_b")) <= max_days
-    candidates = left.join(right, ["product_id", "span"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
-    of = lambda name: visits.select(F.col("author_id").alias(name), "product_id", F.col("day").alias(f"day_{name}"))
-    shared = candidates.join(of("a"), "a").join(of("b"), ["b", "product_id"]).where(near)
+    def of(name: str, rows: DataFrame, *spans: Column) -> DataFrame:
+        """``rows`` as those of person ``name``, each once for each of ``spans``."""
+        return rows.select(
+            F.col("author_id").alias(name),
+            "product_id",
+            F.explode(F.array(*spans)).alias("span"),
+            F.col("day").alias(f"day_{name}"),
+            F.struct("visits", "author_id").alias(f"rank_{name}"),
+        )
+
+    # Of each pair, a has fewer visits, so that b's many visits to a product are never all listed.
+    rare = placed.where(F.col("place") >= min_products)
+    met = of("a", rare, span).join(of("b", rare, span - 1, span, span + 1), ["product_id", "span"])
+    met = checkpointed(met.where(near & (F.col("rank_a") < F.col("rank_b"))).select("a", "b", "product_id").distinct())
+
+    popular = placed.where(F.col("place") < min_products).select("author_id", "product_id").distinct()
+    also = products_of_either(met.select("a", "b").distinct(), popular).join(of("a", placed, span), ["a", "product_id"])
+    also = also.join(of("b", placed, span - 1, span, span + 1), ["b", "product_id", "span"]).where(near)
+    shared = met.union(also.select("a", "b", "product_id"))
     counts = shared.groupBy("a", "b").agg(F.count_distinct("product_id").alias("products"))
-    return counts.where(F.col("products") >= min_products).select("a", "b")
+    return counts.where(F.col("products") >= min_products).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -99,3 +99,17 @@ def test_chains_fall_apart_and_long_circles_stay(spark):
     assert left.count() == 43
     groups = {r.a: r.group for r in co_reviews.connected_groups(left).collect()}
     assert groups == {name(i): "n000" for i in range(40)} | dict.fromkeys("xyz", "x")
+
+
+def test_pairs_are_compared_by_few_products(spark, monkeypatch):
+    """One person reviewed 200 products, on each with someone else; only two are linked by three products."""
+    day = lambda i: 19000 + 20 * i
+    rows = [("all", f"p{i:03d}", day(i)) for i in range(200)] + [(f"a{i:03d}", f"p{i:03d}", day(i) + 7) for i in range(200)]
+    rows += [("a000", f"p{i:03d}", day(i) - 7) for i in (1, 2)] + [("a003", f"p{i:03d}", day(i) + 8) for i in (4, 5)]
+    compared = []
+    of_either = co_reviews.products_of_either
+    monkeypatch.setattr(co_reviews, "products_of_either", lambda *args: compared.append(of_either(*args)) or compared[-1])
+    visits = spark.createDataFrame(rows, "author_id string, product_id string, day int")
+    assert [tuple(r) for r in co_reviews.reviewer_links(visits, 3, 7).collect()] == [("a000", "all")]
+    most = compared[0].groupBy("a", "b").count().agg({"count": "max"}).first()[0]
+    assert most <= 4
