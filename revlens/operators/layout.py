@@ -42,6 +42,12 @@ def repartition_reviews(df: DataFrame, n: int = 5) -> DataFrame:
     return df.repartition(n)
 
 
+def spread_evenly(df: DataFrame) -> DataFrame:
+    """``df`` in partitions of at most about ``ROWS_PER_TASK`` rows; as it is if one would do."""
+    n = partitions_for(df.count(), ROWS_PER_TASK)
+    return df.repartition(n) if n > 1 else df
+
+
 def coalesce_reviews(df: DataFrame, n: int = 2) -> DataFrame:
     """Merge down to ``n`` partitions without a shuffle."""
     return df.coalesce(n)

@@ -9,13 +9,15 @@ left out, which also bounds the vocabulary by the length of the reviews.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.operators import layout
+
 TOPICS = 10
 LEAST_SHARE = 0.01
 LARGEST_SHARE = 0.5
@@ -51,14 +53,14 @@ def learn_topics(texts: DataFrame, k: int = TOPICS, seed: int = 1) -> tuple[Data
         return texts.select("review_id", F.lit(0).alias("topic")), none
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="held")
     held = vectorizer.setBinary(True).transform(texts).select("review_id", "held")
-    clusters = Pipeline(
-        stages=[
-            IDF(inputCol="held", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="direction"),
-            KMeans(k=k, featuresCol="direction", predictionCol="topic", seed=seed),
-        ]
-    )
-    model = clusters.fit(held)
+    weights = Pipeline(
+        stages=[IDF(inputCol="held", outputCol="weighted"), Normalizer(inputCol="weighted", outputCol="direction")]
+    ).fit(held)
+    # Clustering keeps the vectors, many times larger than the stored words, and reads them again and again.
+    directions = layout.spread_evenly(weights.transform(held).select("direction")).persist()
+    clusters = KMeans(k=k, featuresCol="direction", predictionCol="topic", seed=seed).fit(directions)
+    directions.unpersist()
+    model = PipelineModel([weights, clusters])
     themes = NaiveBayes(featuresCol="held", labelCol="before", predictionCol="topic")
     for _ in range(PASSES):
         assigned = model.transform(held).select("held", F.col("topic").cast("double").alias("before"))

@@ -2,7 +2,7 @@
 
 import random
 
-from revlens.operators import topics
+from revlens.operators import layout, topics
 
 
 def test_topics_tell_themes_apart(spark):
@@ -25,3 +25,20 @@ def test_texts_without_telling_words(spark):
     words = topics.review_words(spark.createDataFrame([(1, "same"), (2, "same")], "review_id bigint, review_text string"))
     found, marks = topics.learn_topics(words)
     assert sorted(map(tuple, found.collect())) == [(1, 0), (2, 0)] and marks.isEmpty()
+
+
+def test_clustering_gets_small_partitions(spark, monkeypatch):
+    rows = [(i, ["dry skin", "strong smell"][i % 2].split()) for i in range(300)]
+    texts = spark.createDataFrame(rows, "review_id bigint, words array<string>").coalesce(1)
+    sizes = []
+    fit = topics.KMeans.fit
+
+    def noted(self, data):
+        sizes.extend(r["rows"] for r in layout.partition_profile(data).collect())
+        return fit(self, data)
+
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(topics.KMeans, "fit", noted)
+    found, _ = topics.learn_topics(texts, k=2)
+    assert sizes == [100, 100, 100]
+    assert len({(r.review_id % 2, r.topic) for r in found.collect()}) == 2
