@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from revlens.functions import parse_lenient_date
 from revlens.operators import changes as change_ops
@@ -27,6 +27,12 @@ from revlens.sources.tables import DELIVERY_SCHEMA
 # seen before it is ignored as late.
 DEFAULT_LATENESS_DAYS = 7
 
+# Most partitions that the state of a stream is spread over. In every batch, each
+# partition's task reports a metric for every partition to Spark's driver, so what the
+# driver receives grows with the square of this number. The state keeps its partitions
+# for good, and they should follow the cores of the cluster, not the size of the feed.
+STATE_PARTITIONS = 64
+
 
 def read_changes(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
     """The change feed as a stream, ``files_per_batch`` landed files per micro-batch, oldest first."""
@@ -40,7 +46,26 @@ def read_changes(spark: SparkSession, source: str, files_per_batch: int = 1) ->
 
 def run_available(writer: DataStreamWriter) -> None:
     """Process every landed file, in as many micro-batches as the source allows, then stop."""
-    query = writer.trigger(availableNow=True).start()
+    _finish(writer.trigger(availableNow=True).start())
+
+
+def run_available_with_state(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """:func:`run_available` for a stream that keeps state, in at most ``STATE_PARTITIONS`` partitions.
+
+    A checkpoint that exists already keeps the number of partitions it began with.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting)
+    # A stream copies the session's settings when it starts.
+    spark.conf.set(setting, str(min(int(partitions), STATE_PARTITIONS)))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(setting, partitions)
+    _finish(query)
+
+
+def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -60,8 +85,8 @@ def stream_dedupe_deliveries(
 ) -> DataFrame:
     """Append each change once to the Parquet table ``sink``; return the stored table."""
     deduped = distinct_changes(read_changes(spark, source, files_per_batch))
-    run_available(
-        deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink)
+    run_available_with_state(
+        spark, deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink)
     )
     return spark.read.schema(DELIVERY_SCHEMA).parquet(sink)
 

@@ -36,6 +36,17 @@ def test_dedupe_across_restarts(spark, tmp_dir):
     assert {r.change_id: r.delivered_at for r in out.collect()} == {r[0]: r[3] for r in FEED}
 
 
+def test_dedupe_state_does_not_follow_the_shuffle_partitions(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(streams, "STATE_PARTITIONS", 3)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    src, sink, ck = (os.path.join(tmp_dir, x) for x in ("src", "sink", "ck"))
+    land(spark, FEED, src)
+    out = streams.stream_dedupe_deliveries(spark, src, sink, ck)
+    assert sorted(r.change_id for r in out.collect()) == [1, 2, 3, 4, 5, 6]
+    stores = [x for x in os.listdir(os.path.join(ck, "state", "0")) if x.isdigit()]
+    assert len(stores) == 3 < int(partitions) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_daily_counts_lateness(spark, tmp_dir):
     # Made-up feed: day 1 sets the newest date; on day 2 a change 8 days older is late,
     # one exactly 7 days older still counts.
