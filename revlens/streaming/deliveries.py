@@ -172,5 +172,7 @@ def stream_rating_drop_alerts(
     they are worked out from the stored changes and don't depend on how the feed is cut.
     """
     rated = rating_alerts.rated_changes(distinct_changes(read_changes(spark, source, files_per_batch)))
-    run_available(rated.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink))
+    run_available_with_state(
+        spark, rated.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink)
+    )
     return rating_alerts.rating_drop_alerts(spark.read.schema(rated.schema).parquet(sink))

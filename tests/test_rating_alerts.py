@@ -55,3 +55,13 @@ def test_alerts_equal_a_plain_model(spark, tmp_dir):
         alerts.collect()
     assert sorted(tuple(r) for r in alerts.collect()) == expected
     assert dict(alerts.dtypes)["closed_at"] == "timestamp_ntz"
+
+
+def test_alerts_keep_their_state_in_few_partitions(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(streams, "STATE_PARTITIONS", 3)
+    source, sink, checkpoint = (os.path.join(tmp_dir, x) for x in ("source", "sink", "checkpoint"))
+    feed = [change(i, i, "upsert", 1 + i // 10, i % 10, "5" if i < 10 else "1", "sku") for i in range(20)]
+    spark.createDataFrame(feed, DELIVERY_SCHEMA).write.parquet(source)
+    alerts = streams.stream_rating_drop_alerts(spark, source, sink, checkpoint).collect()
+    assert [(r.product_id, r.closed_at) for r in alerts] == [("sku", None)]
+    assert len([x for x in os.listdir(os.path.join(checkpoint, "state", "0")) if x.isdigit()]) == 3
