@@ -1,7 +1,7 @@
 """Word search over review texts from a stored index.
 
-The index lists, for every word, the reviews that contain it, once per occurrence. It is stored in folders by
-word, so a search reads only the lists of its own words, however many reviews there are.
+The index lists, for every word, the reviews that contain it and how often. It is stored in folders by word, so a
+search reads only the lists of its own words, however many reviews there are.
 """
 
 from __future__ import annotations
@@ -21,21 +21,31 @@ def _bucket(word: str) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 
 
+def _last_places(in_order: str) -> Column:
+    """Where each distinct word of a sorted array stands for the last time, from 0."""
+    places = F.transform(in_order, lambda _, i: i)
+    return F.filter(places, lambda i: ~F.get(in_order, i).eqNullSafe(F.get(in_order, i + 1)))
+
+
 def build_review_index(reviews: DataFrame, path: str) -> None:
     """Store the index of ``reviews`` under ``path``, replacing an earlier one.
 
     ``reviews`` has each review once. Reviews without text don't count; reviews without an id
     couldn't be named in a result and are left out, too. Every task stores the words of its
     own reviews in order, so texts are read once and the long list of all words is never shuffled.
+    Repeats are counted within each review first, so that a task has fewer rows to sort.
     """
     texts = reviews.where("review_text is not null and review_id is not null")
-    texts = texts.select("review_id", "product_id", words("review_text").alias("words"))
-    length = F.size("words")
+    texts = texts.select("review_id", "product_id", F.sort_array(words("review_text")).alias("words"))
+    texts = texts.withColumns({"length": F.size("words"), "last": _last_places("words")})
     totals = Observation()
-    texts = texts.observe(totals, F.count(F.lit(1)).alias("reviews"), F.avg(length).alias("mean_length"))
+    texts = texts.observe(totals, F.count(F.lit(1)).alias("reviews"), F.avg("length").alias("mean_length"))
 
-    found = texts.select("review_id", "product_id", length.alias("length"), F.explode("words").alias("word"))
-    found = found.withColumn("bucket", _bucket("word")).sortWithinPartitions("bucket", "word", "review_id")
+    each = texts.select("*", F.posexplode("last").alias("nth", "place"))
+    times = F.col("place") - F.coalesce(F.get("last", F.col("nth") - 1), F.lit(-1))
+    word = F.get("words", F.col("place"))
+    found = each.select("review_id", "product_id", "length", word.alias("word"), times.alias("times"))
+    found = found.withColumn("bucket", _bucket("word")).sortWithinPartitions("bucket", "word")
     found.write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/words")
     row = [(totals.get["reviews"], totals.get["mean_length"])]
     stored = reviews.sparkSession.createDataFrame(row, "reviews long, mean_length double")
@@ -54,7 +64,7 @@ def search_reviews(spark: SparkSession, path: str, searches: list[str], n: int =
     totals = spark.read.parquet(f"{path}/totals").first()
     lists = spark.read.parquet(f"{path}/words")
     lists = lists.where(F.col("bucket").isin([r.bucket for r in sought]) & F.col("word").isin([r.word for r in sought]))
-    lists = lists.groupBy("word", "review_id", "product_id", "length").agg(F.count("*").alias("times"))
+    lists = lists.groupBy("word", "review_id", "product_id", "length").agg(F.sum("times").alias("times"))
 
     held = lists.groupBy("word").agg(F.count("*").alias("held"))
     rarity = F.log(1 + (totals.reviews - F.col("held") + 0.5) / (F.col("held") + 0.5))

@@ -55,3 +55,20 @@ def test_texts_are_read_once_to_build_the_index(spark, tmp_dir):
     reviews = spark.createDataFrame(rows, "review_id bigint, product_id string, review_text string")
     search.build_review_index(reviews.mapInArrow(counted, reviews.schema), tmp_dir)
     assert read.value == len(rows)
+
+
+def test_index_holds_a_word_once_per_review(spark, tmp_dir):
+    rows = [(1, "p", "Skin, dry skin: SKIN"), (2, "p", "dry"), (3, "p", "?!"), (4, "p", "")]
+    reviews = spark.createDataFrame(rows, "review_id bigint, product_id string, review_text string")
+    search.build_review_index(reviews, tmp_dir)
+    stored = spark.read.parquet(f"{tmp_dir}/words").select("review_id", "word", "times", "length").collect()
+    assert sorted(map(tuple, stored)) == [(1, "dry", 1, 4), (1, "skin", 3, 4), (2, "dry", 1, 1)]
+
+
+def test_review_given_twice_is_found_once(spark, tmp_dir):
+    rows = [(1, None, "red skin"), (1, None, "red skin"), (2, "p", "dry skin")]
+    reviews = spark.createDataFrame(rows, "review_id bigint, product_id string, review_text string")
+    search.build_review_index(reviews, tmp_dir)
+    found = search.search_reviews(spark, tmp_dir, ["red"]).collect()
+    score = math.log(1 + 2.5 / 1.5) * 2.2 * 2 / (2 + 0.3 + 0.9)
+    assert [(r.review_id, r.product_id, r.score) for r in found] == [(1, None, round(score, 6))]
